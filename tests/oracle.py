@@ -26,13 +26,27 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class Approx(float):
+    """A float that sorts by its rounded value and compares with a relative
+    tolerance, so summation order does not matter."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+    def __repr__(self):
+        return f"{float(self):.6g}"
+
+
 def _norm(v, float_digits):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, float_digits)
+        return Approx(v)
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v != 0 else "0"
     if isinstance(v, dt.datetime):
@@ -52,25 +66,24 @@ def _norm(v, float_digits):
     return v
 
 
-def rows_of_spark(df, cols, float_digits=6):
+def rows_of_spark(df, cols, float_digits=10):
     return sorted((tuple(_norm(r[c], float_digits) for c in cols) for r in df.select(*cols).collect()), key=repr)
 
 
-def rows_of_duck(con, sql, cols, float_digits=6):
+def rows_of_duck(con, sql, cols, float_digits=10):
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     idx = [names.index(c) for c in cols]
     return sorted((tuple(_norm(row[i], float_digits) for i in idx) for row in res.fetchall()), key=repr)
 
 
-def assert_same(df, con, sql, cols=None, float_digits=6):
+def assert_same(df, con, sql, cols=None, float_digits=10):
     cols = cols or df.columns
     got = rows_of_spark(df, cols, float_digits)
     want = rows_of_duck(con, sql, cols, float_digits)
     if got != want:
-        gs, ws = set(got), set(want)
-        extra = [r for r in got if r not in ws][:5]
-        missing = [r for r in want if r not in gs][:5]
+        extra = [r for r in got if r not in want][:5]
+        missing = [r for r in want if r not in got][:5]
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; extra={extra} missing={missing}"
         )

@@ -19,3 +19,19 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Functions and classes of this package that run inside Python workers
+    # (pandas UDFs, mapInPandas code) are pickled with their code, so
+    # executors need no installed copy of the package.
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
