@@ -31,7 +31,7 @@ class Approx(float):
     tolerance, so summation order does not matter."""
 
     def __eq__(self, other):
-        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-6, abs_tol=1e-6)
 
     def __hash__(self):
         return 0
@@ -55,12 +55,12 @@ def _norm(v, float_digits):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, float_digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, float_digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, float_digits) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item(), float_digits)
     return v

@@ -39,7 +39,7 @@ def typed_field(raw: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return F.when(value.rlike(_INTEGER), value.try_cast(dtype))
     if isinstance(dtype, T.DateType):
-        return F.when(value.rlike(_DATE), F.try_to_date(value, F.lit("yyyy-MM-dd")))
+        return F.when(value.rlike(_DATE), F.try_to_date(value, "yyyy-MM-dd"))
     return value.try_cast(dtype)
 
 

@@ -17,11 +17,16 @@ from weblake import storage
 # ---------------------------------------------------------------------------
 # Columnar and row formats
 
+# Text formats keep timestamps to the microsecond, with their offset.
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def convert(df: DataFrame, path: str, fmt: str = "parquet", codec: str | None = None) -> None:
     """Write ``df`` to ``path`` in ``fmt`` (parquet, orc, json, csv, text,
     avro if present), replacing earlier output, with an optional codec."""
     w = df.write.mode("overwrite").format(fmt)
+    if fmt in ("json", "csv"):
+        w = w.option("timestampFormat", TIMESTAMP_TEXT)
     if codec:
         w = w.option("compression", codec)
     w.save(path)
@@ -32,7 +37,7 @@ def roundtrip(df: DataFrame, path: str, fmt: str = "parquet", codec: str | None
     convert(df, path, fmt, codec)
     reader = df.sparkSession.read.format(fmt)
     if fmt in ("json", "csv"):
-        reader = reader.schema(df.schema)
+        reader = reader.schema(df.schema).option("timestampFormat", TIMESTAMP_TEXT)
     return reader.load(path)
 
 
