@@ -358,3 +358,46 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_response_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.approx_request_time_quantiles(_parsed(spark, data_dir))
+
+
+def routed_sink(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
+    """Parsed rows written into ``n`` shard folders by client address, and
+    read back with the shard of each row."""
+    from weblake.sources import files
+
+    out = storage.new_work_dir(spark, "shards")
+    rows = _parsed(spark, data_dir).select("log_file", "line_no", "client_ip")
+    files.write_shards(rows, out, n, "client_ip")
+    back = spark.read.parquet(out)
+    return back.select(F.col("shard").cast("int").alias("shard"), "log_file", "line_no", "client_ip")
+
+
+def log_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily log load: clean, parse, enrich, store by day, quarantine the
+    rejects and publish per-day browser counts (files and a database table).
+
+    The report goes to an in-process Derby database, which only this JVM
+    sees; pass a real JDBC URL to ``run_log_pipeline`` for a shared one.
+    """
+    from weblake.operators.pipeline import run_log_pipeline
+
+    out = storage.new_work_dir(spark, "log_load")
+    result = run_log_pipeline(
+        spark,
+        _lines(spark, data_dir),
+        read_table(spark, data_dir, "ip_ranges"),
+        out,
+        jdbc_url="jdbc:derby:memory:weblake_reports;create=true",
+        jdbc_table="daily_browser_report",
+    )
+    return result.clean
+
+
+LOG_DAILY_LOAD_SQL = PARSED_LOG_SQL + f"""
+, n AS (SELECT *, {IP_NUMBER_SQL.format(ip='client_ip')} AS ipn FROM parsed)
+SELECT {_DAY_SQL} AS day, log_file, line_no, client_ip, ts, method, url, status, bytes_sent, referrer, request_time,
+  {BROWSER_CASE_SQL.format(a='user_agent')} AS browser,
+  {_system_sql('user_agent', 0)} AS os, {_system_sql('user_agent', 1)} AS platform,
+  r.country, r.province, r.city
+FROM n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_from AND r.ip_to
+"""
