@@ -45,7 +45,7 @@ def _view(df: DataFrame, label: str) -> str:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the delimited rules.
 
-STAGED_ROWS_SQL = r"""
+STAGED_ROWS_CTE = r"""
 WITH f AS (
   SELECT file_name, line_no, string_split(regexp_replace(line, '\r\z', ''), ',') AS p FROM staged_lines
 ), v AS (
@@ -65,9 +65,9 @@ WITH f AS (
 )
 """
 
-DELIMITED_SCAN_SQL = STAGED_ROWS_SQL + "SELECT * FROM staged"
-EXTERNAL_TABLE_SQL = STAGED_ROWS_SQL + "SELECT id, name, age, gender, dept_id, hire_date FROM staged"
-LOAD_DATA_SQL = STAGED_ROWS_SQL + "SELECT id, name, age, gender, dept_id, hire_date, 'b1' AS batch FROM staged"
+DELIMITED_SCAN_SQL = STAGED_ROWS_CTE + "SELECT * FROM staged"
+EXTERNAL_TABLE_SQL = STAGED_ROWS_CTE + "SELECT id, name, age, gender, dept_id, hire_date FROM staged"
+LOAD_DATA_SQL = STAGED_ROWS_CTE + "SELECT id, name, age, gender, dept_id, hire_date, 'b1' AS batch FROM staged"
 
 MANAGED_TABLE_SQL = "SELECT id, name, age, gender, dept_id FROM members"
 PARTITION_INSERT_STATIC_SQL = "SELECT id, name, gender FROM members WHERE gender = '女'"
@@ -75,19 +75,19 @@ PARTITION_INSERT_DYNAMIC_SQL = "SELECT id, name, nullif(gender, '') AS gender FR
 VIEW_QUERY_SQL = """
 SELECT m.id, m.name, d.dept_name, d.city FROM members m JOIN departments d ON m.dept_id = d.dept_id
 """
-INSERT_SELECT_SQL = STAGED_ROWS_SQL + """
+INSERT_SELECT_SQL = STAGED_ROWS_CTE + """
 SELECT id, name, age FROM staged WHERE id IS NOT NULL UNION ALL SELECT id, name, age FROM members
 """
 INSERT_VALUES_SQL = """
 SELECT id, name, age FROM members
 UNION ALL SELECT * FROM (VALUES (-1::BIGINT, 'Tova Example', 30), (-2::BIGINT, NULL, NULL), (-3::BIGINT, '数据', 0))
 """
-INSERT_OVERWRITE_SQL = STAGED_ROWS_SQL + """
+INSERT_OVERWRITE_SQL = STAGED_ROWS_CTE + """
 SELECT id, name, age, CAST(year(hire_date) AS INTEGER) AS hire_year FROM members WHERE year(hire_date) <> 2015
 UNION ALL
 SELECT id, name, age, 2015 AS hire_year FROM staged WHERE year(hire_date) = 2015 AND id IS NOT NULL
 """
-INSERT_IF_NOT_EXISTS_SQL = STAGED_ROWS_SQL + """
+INSERT_IF_NOT_EXISTS_SQL = STAGED_ROWS_CTE + """
 SELECT id, name, 'M' AS gender FROM members WHERE gender = 'M'
 UNION ALL
 SELECT id, name, 'F' AS gender FROM staged WHERE id IS NOT NULL AND gender = 'F'
