@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType, StringType
 
 
 def canonical_ip_text(s: pd.Series) -> pd.Series:
@@ -35,7 +36,7 @@ def canonical_ip_text(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
-canonical_ip = pandas_udf(canonical_ip_text, "string")
+canonical_ip = pandas_udf(canonical_ip_text, StringType())
 
 
 def ip_version_text(s: pd.Series) -> pd.Series:
@@ -53,7 +54,7 @@ def ip_version_text(s: pd.Series) -> pd.Series:
     return s.map(one).astype("Int32")
 
 
-ip_version = pandas_udf(ip_version_text, "int")
+ip_version = pandas_udf(ip_version_text, IntegerType())
 
 
 def map_rows(
