@@ -138,3 +138,12 @@ def test_global_position_matches_brute_force(spark):
     got = {r.id: r.position for r in with_position(df, [F.col("age").desc_nulls_last(), F.col("id")]).collect()}
     order = sorted(rows, key=lambda x: (x[1] is None, -(x[1] or 0), x[0]))
     assert got == {row[0]: i + 1 for i, row in enumerate(order)}
+
+
+def test_salted_joins_give_the_same_scores(spark, sf0001):
+    actions = spark.read.parquet(f"{sf0001}/user_actions.parquet")
+    r = R.ratings(actions)
+    plain = R.scores(R.item_similarity(r), r)
+    salted = R.scores(R.item_similarity(r, rows_per_task=1), r, rows_per_task=1)
+    assert plain.count() > 0
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weblake.functions import useragent as ua
 from weblake.functions import weblog as wl
@@ -91,6 +92,17 @@ def _parsed_exprs() -> list[tuple[str, Column]]:
     ]
 
 
+def record_type():
+    from pyspark.sql import types as T
+
+    dec = T.DecimalType(9, 3)
+    types = {
+        "ts": T.TimestampType(), "status": T.IntegerType(), "bytes_sent": T.LongType(),
+        "upstream_status": T.IntegerType(), "upstream_time": dec, "request_time": dec,
+    }
+    return T.StructType([T.StructField(n, types.get(n, T.StringType())) for n, _ in _parsed_exprs()])
+
+
 def _parsed_columns() -> list[Column]:
     return [e.alias(n) for n, e in _parsed_exprs()]
 
@@ -114,11 +126,15 @@ def parse_access_log(
     """Typed rows of the lines that fit the layout with a valid time and a
     three-part request.  Rejected lines are dropped (see ``clean_log``)."""
     staged = _time_stage(_layout_stage(lines.select(*keep, line), line))
-    good = staged.where(_reason().isNull())
-    cols = _parsed_columns()
+    # Each line yields a 0- or 1-element array that is exploded, instead of a
+    # filter: Catalyst would push a filter below the parsing projection and
+    # evaluate the layout regex again inside it.
+    record = F.struct(*[e.alias(n) for n, e in _parsed_exprs()])
+    one_or_none = F.when(_reason().isNull(), F.array(record)).otherwise(F.array().cast(T.ArrayType(record_type())))
     head = [c for c in keep if c != "received_at"]
     tail = ["received_at"] if "received_at" in keep else []
-    return good.select(*head, *cols, *tail)
+    exploded = staged.select(*keep, F.explode(one_or_none).alias("_p"))
+    return exploded.select(*head, *[F.col(f"_p.{n}").alias(n) for n, _ in _parsed_exprs()], *tail)
 
 
 def clean_log(lines: DataFrame, line: str = "line") -> DataFrame:
