@@ -291,20 +291,19 @@ def orc_roundtrip(spark: SparkSession, data_dir: str, codec: str = "zlib") -> Da
 def rcfile_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat member columns stored in an RCFile table and read back.
 
-    RCFile is a Hive storage format, so the session must have Hive support
-    (``spark.sql.catalogImplementation=hive``).
+    RCFile is a Hive storage format; when the session has no Hive support the
+    table lives in a Hive-enabled session on the same context.
     """
-    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "hive":
-        raise RuntimeError("RCFile tables need a session with Hive support")
-    db = tb.fresh_database(spark, "rcfile")
+    hive = tb.hive_session(spark)
+    db = tb.fresh_database(hive, "rcfile")
     table = f"{db}.member_rc"
-    spark.sql(
+    hive.sql(
         f"""CREATE TABLE {table} (id bigint, name string, age int, gender string, dept_id int,
         salary decimal(10,2), hire_date date) STORED AS RCFILE"""
     )
     cols = ["id", "name", "age", "gender", "dept_id", "salary", "hire_date"]
-    _members(spark, data_dir).select(*cols).write.insertInto(table)
-    return spark.table(table)
+    _members(hive, data_dir).select(*cols).write.insertInto(table)
+    return hive.table(table)
 
 
 def compressed_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,34 @@ def load_folder(
 def bucket_of_file(file_name_col) -> F.Column:
     """Bucket number encoded in a bucketed table's file name (``_00003.c000``)."""
     return F.regexp_extract(file_name_col, r"_(\d+)(?:\.c\d+)?\.[^_]*\z", 1).try_cast("int")
+
+
+_HIVE_SESSIONS: dict[int, SparkSession] = {}
+
+
+def hive_session(spark: SparkSession) -> SparkSession:
+    """A session with Hive support on the same SparkContext, for Hive-only
+    storage formats (RCFile).  Its metastore is an in-process, in-memory
+    Derby database and its warehouse lies under the shared work folder.  The
+    caller's session stays the active one."""
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive":
+        return spark
+    key = id(spark.sparkContext)
+    if key in _HIVE_SESSIONS:
+        return _HIVE_SESSIONS[key]
+    jvm = spark.sparkContext._jvm
+    builder = (
+        jvm.org.apache.spark.sql.classic.SparkSession.builder()
+        .sparkContext(spark.sparkContext._jsc.sc())
+        .config("spark.sql.catalogImplementation", "hive")
+        .config("spark.hadoop.javax.jdo.option.ConnectionURL", f"jdbc:derby:memory:hive_{uuid.uuid4().hex[:8]};create=true")
+        .config("spark.hadoop.datanucleus.schema.autoCreateAll", "true")
+        .config("spark.hadoop.hive.metastore.schema.verification", "false")
+        .config("spark.sql.warehouse.dir", storage.new_work_dir(spark, "hive-warehouse"))
+    )
+    jsession = builder.create()
+    jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    jvm.org.apache.spark.sql.SparkSession.setDefaultSession(spark._jsparkSession)
+    hive = SparkSession(spark.sparkContext, jsparkSession=jsession)
+    _HIVE_SESSIONS[key] = hive
+    return hive
