@@ -14,7 +14,9 @@ from weblake.sources import text as text_io
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_corpus")
+    from weblake.operators.layout import spread_out
+
+    return spread_out(read_table(spark, data_dir, "text_corpus"), ["content"])
 
 
 # Reference SQL (DuckDB): tokens of every content value by the line and

@@ -14,7 +14,9 @@ from weblake.plans.common import read_table
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_access_log(read_table(spark, data_dir, "access_lines"))
+    from weblake.operators.layout import spread_out
+
+    return parse_access_log(spread_out(read_table(spark, data_dir, "access_lines"), ["line"]))
 
 
 def udf_scalar(spark: SparkSession, data_dir: str) -> DataFrame:

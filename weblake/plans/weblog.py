@@ -21,7 +21,9 @@ from weblake.sources import text as text_io
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_lines")
+    from weblake.operators.layout import spread_out
+
+    return spread_out(read_table(spark, data_dir, "access_lines"), ["line"])
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
