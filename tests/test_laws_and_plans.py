@@ -122,3 +122,27 @@ def test_range_scan_prunes_ranges(spark, sf001, tmp_path):
 def test_no_python_in_log_parsing(spark, sf001):
     plan = _plan(weblog.log_daily_load(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_recompressed_files_carry_their_codec(spark, sf0001, tmp_path):
+    from weblake.sources import files
+
+    lines = spark.read.parquet(f"{sf0001}/access_lines.parquet")
+    back = files.recompress(lines, str(tmp_path), ["gzip", "bzip2", "snappy", "lzo"])
+    assert back.groupBy("codec").count().count() == 4
+    for codec in ("gzip", "bzip2", "snappy", "lzo"):
+        names = [n for n in os.listdir(tmp_path / codec) if n.startswith("part-")]
+        assert names and all(files.CODEC_MARKERS[codec] in n for n in names), (codec, names)
+    assert back.where("codec = 'bzip2'").exceptAll(back.where("codec = 'gzip'").withColumn("codec", F.lit("bzip2"))).count() == 0
+
+
+def test_compaction_writes_at_most_n_files(spark, sf0001, tmp_path):
+    from weblake.sources import files
+
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    spark.read.parquet(f"{sf0001}/access_lines.parquet").repartition(50).write.parquet(src)
+    before = sorted(os.listdir(src))
+    back = files.compact(spark, src, dst, 3)
+    assert len([n for n in os.listdir(dst) if n.startswith("part-")]) <= 3
+    assert sorted(os.listdir(src)) == before
+    assert back.count() == spark.read.parquet(src).count()
