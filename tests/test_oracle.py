@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals DuckDB over the same tables, on the
+"""Every job with expected-result SQL equals DuckDB over the same tables, on the
 sf0.01 tables and on the small copy with NULLs, repeats and odd keys."""
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def cons(sf001, odd_dir):
 
 @pytest.mark.parametrize("where", ["sf", "odd"])
 @pytest.mark.parametrize("module,job", JOBS, ids=[j for _, j in JOBS])
-def test_job_matches_reference_sql(spark, sf001, odd_dir, cons, module, job, where):
+def test_job_matches_expected_sql(spark, sf001, odd_dir, cons, module, job, where):
     mod = importlib.import_module(module)
     data = sf001 if where == "sf" else odd_dir
     df = getattr(mod, job)(spark, data)

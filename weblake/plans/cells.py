@@ -21,7 +21,7 @@ def padded_key(c) -> F.Column:
     return F.lpad(c.cast("string"), KEY_DIGITS, "0")
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 CELLS_SCAN_SQL = """
 SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value
 FROM profile_cells GROUP BY 1, 2, 3

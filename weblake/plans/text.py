@@ -19,7 +19,7 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_out(read_table(spark, data_dir, "text_corpus"), ["content"])
 
 
-# Reference SQL (DuckDB): tokens of every content value by the line and
+# Expected-result SQL (DuckDB): tokens of every content value by the line and
 # space rules of ``weblake.functions.text``.
 TOKENS_SQL = r"""
 WITH l AS (

@@ -43,7 +43,7 @@ def _view(df: DataFrame, label: str) -> str:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the delimited rules.
+# Expected-result SQL (DuckDB) for the delimited rules.
 
 STAGED_ROWS_CTE = r"""
 WITH f AS (

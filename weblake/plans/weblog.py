@@ -31,7 +31,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  PARSED_LOG_SQL is a WITH-list ending in ``parsed``
+# Expected-result SQL (DuckDB).  PARSED_LOG_SQL is a WITH-list ending in ``parsed``
 # (one row per parsable line) and ``classified`` (every line with its reason).
 
 PARSED_LOG_SQL = r"""

@@ -54,9 +54,23 @@ def arriving(spark: SparkSession, src: str, schema: T.StructType, files_per_batc
     )
 
 
-def _run(query_writer, available_now: bool = True):
+def _run(query_writer, available_now: bool = True, state_partitions: int | None = None):
+    """Start a query (and, for an available-now trigger, wait for it).
+
+    ``state_partitions`` sets the number of state-store partitions of a new
+    query (Spark pins it in the checkpoint at the first start); the session
+    setting is restored right after the query starts.
+    """
     w = query_writer.trigger(availableNow=True) if available_now else query_writer
-    q = w.start()
+    spark = SparkSession.getActiveSession()
+    old = spark.conf.get("spark.sql.shuffle.partitions") if state_partitions else None
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        q = w.start()
+    finally:
+        if state_partitions:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
     if available_now:
         q.awaitTermination()
     return q
@@ -94,12 +108,12 @@ def quarantined(spark: SparkSession, dst: str) -> DataFrame:
     )
 
 
-def _upsert_log(stream: DataFrame, dst: str, checkpoint: str, available_now: bool):
+def _upsert_log(stream: DataFrame, dst: str, checkpoint: str, available_now: bool, state_partitions: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{dst}/batch={batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _run(writer, available_now, state_partitions)
 
 
 def latest(spark: SparkSession, dst: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -112,7 +126,13 @@ def latest(spark: SparkSession, dst: str, keys: list[str], values: list[str]) ->
 
 
 def word_count_stream(
-    spark: SparkSession, src: str, dst: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ):
     """The batch word count, unchanged, over arriving text rows; one counter
     per distinct word lives in the state store."""
@@ -120,11 +140,17 @@ def word_count_stream(
     counts = stream.select(F.explode(tokens_of(F.col("content"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
-    return _upsert_log(counts, dst, checkpoint, available_now)
+    return _upsert_log(counts, dst, checkpoint, available_now, state_partitions)
 
 
 def browser_count_stream(
-    spark: SparkSession, src: str, dst: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ):
     """Requests per browser over arriving raw lines, kept current."""
     stream = arriving(spark, src, ACCESS_LINES_SCHEMA, files_per_batch)
@@ -132,7 +158,7 @@ def browser_count_stream(
     counts = stream.select(ua.browser(agent).alias("browser")).groupBy("browser").agg(
         F.count(F.lit(1)).alias("count")
     )
-    return _upsert_log(counts, dst, checkpoint, available_now)
+    return _upsert_log(counts, dst, checkpoint, available_now, state_partitions)
 
 
 def status_class(status) -> F.Column:
@@ -151,6 +177,7 @@ def traffic_window_stream(
     lateness: str = "7 days 1 hour",
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ):
     """Requests per five-minute window of log time and status class.
 
@@ -169,4 +196,4 @@ def traffic_window_stream(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status_class", "requests"
         )
     )
-    return _upsert_log(counts, dst, checkpoint, available_now)
+    return _upsert_log(counts, dst, checkpoint, available_now, state_partitions)
