@@ -80,3 +80,46 @@ def test_jdbc_round_trip(spark):
     assert where.count() == sum(1 for r in rows if r[2] is not None and r[2] > 10)
     plan = where._jdf.queryExecution().executedPlan().toString()
     assert "age" in plan or "JDBC" in plan
+
+
+def _log_line(ts: dt.datetime, status: int = 200) -> str:
+    # Made-up access-log line for the test.
+    stamp = ts.strftime("%d/%b/%Y:%H:%M:%S +0000")
+    return (f'10.0.0.1 - - [{stamp}] "GET /x HTTP/1.1" {status} 10 "h" "-" - "curl/8" "-" - - - 0.001')
+
+
+def _write_lines(spark, folder, rows):
+    spark.createDataFrame(rows, "log_file string, line_no bigint, line string, received_at timestamp") \
+        .coalesce(1).write.parquet(folder)
+
+
+def test_traffic_windows_count_late_lines_within_bound(spark, tmp_path):
+    src, dst, ckpt = str(tmp_path / "src"), str(tmp_path / "dst"), str(tmp_path / "ckpt")
+    t0 = dt.datetime(2024, 3, 20, 12, 0, 0)
+    now = t0 + dt.timedelta(days=10)
+    _write_lines(spark, f"{src}/a-0", [("f", 1, _log_line(now), now), ("f", 2, _log_line(now, 503), now)])
+    jobs.traffic_window_stream(spark, src + "/*", dst, ckpt, state_partitions=2).stop()
+    late_ok = now - dt.timedelta(days=1)
+    too_late = now - dt.timedelta(days=9)
+    _write_lines(spark, f"{src}/a-1", [("f", 3, _log_line(late_ok), now), ("f", 4, _log_line(too_late), now)])
+    jobs.traffic_window_stream(spark, src + "/*", dst, ckpt, state_partitions=2).stop()
+    got = {(r.window_start, r.status_class): r.requests
+           for r in jobs.latest(spark, dst, ["window_start", "status_class"], ["window_end", "requests"]).collect()}
+    starts = {k[0] for k in got}
+    assert got[(now, "2xx")] == 1 and got[(now, "5xx")] == 1
+    assert late_ok in starts and got[(late_ok, "2xx")] == 1
+    assert too_late not in starts
+
+
+def test_log_ingest_lands_and_quarantines_across_restart(spark, tmp_path):
+    src, dst, ckpt = str(tmp_path / "src"), str(tmp_path / "dst"), str(tmp_path / "ckpt")
+    t = dt.datetime(2024, 3, 2, 8, 0, 0)
+    good = _log_line(t)
+    _write_lines(spark, f"{src}/a-0", [("f", 1, good, t), ("f", 1, good, t), ("f", 2, "", t)])
+    jobs.ingest_logs(spark, src + "/*", dst, ckpt).stop()
+    _write_lines(spark, f"{src}/a-1", [("g", 1, good[:30], t), ("g", 2, good, t)])
+    jobs.ingest_logs(spark, src + "/*", dst, ckpt).stop()
+    jobs.ingest_logs(spark, src + "/*", dst, ckpt).stop()
+    assert sorted((r.log_file, r.line_no) for r in jobs.landed(spark, dst).collect()) == [("f", 1), ("f", 1), ("g", 2)]
+    assert sorted((r.log_file, r.reason) for r in jobs.quarantined(spark, dst).collect()) == [
+        ("f", "empty"), ("g", "bad_layout")]
