@@ -91,3 +91,52 @@ def search_terms_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     counts = searches.where(F.col("term") != "").groupBy("day", "term").agg(F.count(F.lit(1)).alias("searches"))
     ranked = top_k_per_group(counts, ["day"], [F.col("searches").desc(), F.col("term").asc()], k)
     return ranked.select("day", "rank", "term", "searches")
+
+
+# Client kinds, tried in order on the agent: crawlers, scripted clients,
+# the site's own apps, then any agent with a known browser; the rest unknown.
+CLIENT_KIND_RULES = [
+    ("bot", r"(?i)(bot|crawler|spider|slurp)"),
+    ("script", r"^(curl|Wget|wget|python-requests|Go-http-client|okhttp|Java|libwww-perl)/"),
+    ("app", r"^[A-Za-z0-9.-]+-app/"),
+]
+
+
+def client_kind(agent) -> F.Column:
+    from weblake.functions.useragent import UNKNOWN, browser
+
+    expr = None
+    for label, pattern in CLIENT_KIND_RULES:
+        cond = agent.rlike(pattern)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.when(browser(agent) != F.lit(UNKNOWN), F.lit("browser")).otherwise(F.lit("unknown"))
+
+
+BOT_TRAFFIC_SHARE_SQL = PARSED_LOG_SQL + f"""
+, k AS (
+  SELECT {_DAY_SQL} AS day,
+    CASE WHEN regexp_matches(user_agent, '(?i)(bot|crawler|spider|slurp)') THEN 'bot'
+         WHEN regexp_matches(user_agent, '^(curl|Wget|wget|python-requests|Go-http-client|okhttp|Java|libwww-perl)/') THEN 'script'
+         WHEN regexp_matches(user_agent, '^[A-Za-z0-9.-]+-app/') THEN 'app'
+         WHEN regexp_matches(user_agent, 'Edge?/([\\d.]+)|(?:OPR|Opera)[/ ]([\\d.]+)|(?:Chrome|CriOS)/([\\d.]+)|Firefox/([\\d.]+)|Version/([\\d.]+).*Safari/|(?:MSIE |Trident/.*rv:)([\\d.]+)') THEN 'browser'
+         ELSE 'unknown' END AS kind
+  FROM parsed
+)
+SELECT day, kind, count(*) AS requests, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM k GROUP BY 1, 2
+"""
+
+
+def bot_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per site day and client kind (bot, script, app, browser,
+    unknown) with each kind's share of the day."""
+    from pyspark.sql import Window
+
+    p = _parsed(spark, data_dir)
+    counts = (
+        p.select(local_day(F.col("ts")).alias("day"), client_kind(F.col("user_agent")).alias("kind"))
+        .groupBy("day", "kind")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    day_total = F.sum("requests").over(Window.partitionBy("day"))
+    return counts.withColumn("share", F.col("requests") / day_total)
