@@ -144,6 +144,7 @@ def test_salted_joins_give_the_same_scores(spark, sf0001):
     actions = spark.read.parquet(f"{sf0001}/user_actions.parquet")
     r = R.ratings(actions)
     plain = R.scores(R.item_similarity(r), r)
-    salted = R.scores(R.item_similarity(r, rows_per_task=1), r, rows_per_task=1)
+    # A small pair budget forces many keys to be split and copied.
+    salted = R.scores(R.item_similarity(r, rows_per_task=50), r, rows_per_task=500)
     assert plain.count() > 0
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def word_count(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
 def word_count_sql(spark: SparkSession, data_dir: str, delimiter: str = " ") -> DataFrame:
     """Word count as one SQL statement with ``LATERAL VIEW explode(split())``;
     the delimiter is taken literally and every empty token is kept."""
-    view = f"text_corpus_{storage.uuid.uuid4().hex[:8]}"
+    view = f"text_corpus_{uuid.uuid4().hex[:8]}"
     _corpus(spark, data_dir).createOrReplaceTempView(view)
     pattern = java_regex_quote(delimiter).replace("\\", "\\\\").replace("'", "\\'")
     return spark.sql(

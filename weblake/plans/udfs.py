@@ -4,6 +4,8 @@ combiner-style reduce."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def udf_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the address code as SQL functions, count requests per
     canonical address and IP version in SQL, store the result, and drop the
     functions again.  Returns the stored result."""
-    tag = storage.uuid.uuid4().hex[:8]
+    tag = uuid.uuid4().hex[:8]
     view = f"requests_{tag}"
     canon, version = f"ip_canonical_{tag}", f"ip_version_{tag}"
     _parsed(spark, data_dir).createOrReplaceTempView(view)

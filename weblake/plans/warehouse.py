@@ -7,6 +7,8 @@ collide, and returns its table read back through the catalog.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _view(df: DataFrame, label: str) -> str:
-    name = f"_{label}_{storage.uuid.uuid4().hex[:8]}"
+    name = f"_{label}_{uuid.uuid4().hex[:8]}"
     df.createOrReplaceTempView(name)
     return name
 
