@@ -55,4 +55,4 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), os.path.basename(DATA_ROOT.rstrip("/")), "odd")
+    return os.path.join(DATA_ROOT, "odd")
