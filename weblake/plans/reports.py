@@ -140,3 +140,39 @@ def bot_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     day_total = F.sum("requests").over(Window.partitionBy("day"))
     return counts.withColumn("share", F.col("requests") / day_total)
+
+
+RETRY_RESENDS_SQL = """
+WITH l AS (SELECT log_file, line, split_part(log_file, '/', 1) AS collector,
+                  log_file LIKE '%.retry.%' AS is_retry FROM access_lines),
+seen AS (SELECT DISTINCT collector, line FROM l WHERE NOT is_retry)
+SELECT r.log_file, count(*) AS lines,
+  count(*) FILTER (WHERE s.line IS NOT NULL) AS resent_lines,
+  count(*) FILTER (WHERE s.line IS NULL) AS new_lines
+FROM (SELECT * FROM l WHERE is_retry) r LEFT JOIN seen s ON s.collector = r.collector AND s.line = r.line
+GROUP BY 1
+"""
+
+
+def retry_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ``.retry`` collector file: its lines, how many repeat a line already
+    landed in a primary file of the same collector (exact text), and how many
+    are new.
+
+    Primary lines are reduced to distinct (collector, line hash, line) before
+    the join, so repeated lines cross the shuffle once per task.
+    """
+    lines = read_table(spark, data_dir, "access_lines").select(
+        "log_file",
+        "line",
+        F.substring_index("log_file", "/", 1).alias("collector"),
+        F.col("log_file").contains(".retry.").alias("is_retry"),
+    ).withColumn("h", F.xxhash64("line"))
+    seen = lines.where(~F.col("is_retry")).select("collector", "h", "line").distinct().withColumn("seen", F.lit(1))
+    retry = lines.where(F.col("is_retry"))
+    joined = retry.join(seen, ["collector", "h", "line"], "left")
+    return joined.groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("seen").alias("resent_lines"),
+        F.count(F.when(F.col("seen").isNull(), 1)).alias("new_lines"),
+    )
