@@ -103,10 +103,6 @@ def record_type():
     return T.StructType([T.StructField(n, types.get(n, T.StringType())) for n, _ in _parsed_exprs()])
 
 
-def _parsed_columns() -> list[Column]:
-    return [e.alias(n) for n, e in _parsed_exprs()]
-
-
 def classify_lines(df: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Every input row with its reject ``reason`` (NULL when it parses) and the
     parsed fields (NULL for rejects).

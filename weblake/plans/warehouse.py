@@ -21,11 +21,6 @@ from weblake.sources.delimited import read_delimited
 # Columns of the staged member exports.
 STAGED_SCHEMA = "id bigint, name string, age int, gender string, dept_id int, hire_date date"
 
-MEMBER_COLUMNS = [
-    "id", "name", "age", "gender", "dept_id", "salary", "comm", "hire_date",
-    "grade", "scores", "grade_list", "info", "updated_at",
-]
-
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "members")

@@ -27,10 +27,6 @@ def fresh_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def ddl_columns(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
 def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"]
