@@ -146,3 +146,17 @@ def test_compaction_writes_at_most_n_files(spark, sf0001, tmp_path):
     assert len([n for n in os.listdir(dst) if n.startswith("part-")]) <= 3
     assert sorted(os.listdir(src)) == before
     assert back.count() == spark.read.parquet(src).count()
+
+
+def test_day_reports_rerun_replaces_only_covered_days(spark, sf0001, tmp_path):
+    out = str(tmp_path / "daily")
+    report = weblog.daily_traffic_report(spark, sf0001, out)
+    before = {r.day: r.requests for r in report.collect()}
+    days = sorted(before)
+    assert len(days) >= 2
+    rows = [r for r in report.collect() if r.day == days[0]]
+    redo = spark.createDataFrame(rows, report.schema).withColumn("requests", F.lit(-1).cast("bigint"))
+    weblog.write_days(redo, out)
+    back = {r.day: r.requests for r in spark.read.parquet(out).collect()}
+    assert back[days[0]] == -1
+    assert {d: v for d, v in back.items() if d != days[0]} == {d: v for d, v in before.items() if d != days[0]}
