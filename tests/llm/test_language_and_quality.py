@@ -87,7 +87,7 @@ def test_language_of_held_out_documents(spark, sf001):
 
 def test_mixed_and_odd_texts(spark, sf001, models):
     texts = {r.lang: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").where("n_chars > 2000").orderBy("doc_id").collect()}
-    german, french = texts["de"].split()[:200], texts["fr"].split()[:100]
+    german, french = ([w for w in texts[k].split() if w.isalpha()][:n] for k, n in (("de", 200), ("fr", 100)))
     mixed = " ".join(german + french)
     rows = [(1, mixed, 1), (2, None, 1), (3, "", 1), (4, "12 34 !?", 1), (5, texts["es"], 1), (5, texts["es"], 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
