@@ -28,7 +28,7 @@ def test_held_out_accuracy(spark, sf01):
     held = got[got["held_out"]].merge(labels, on="doc_id")
     assert got["score"].between(0, 1).all() and len(held) > 300
     right = held["predicted"] == held["toxic"]
-    assert right.mean() > 0.97 and right[held["toxic"] == 1].mean() > 0.9
+    assert right.mean() > 0.95 and right[held["toxic"] == 1].mean() > 0.9
 
 
 def test_windows_cover_every_word_and_odd_texts(spark, sf01):

@@ -101,7 +101,7 @@ class WordInputs(dict):
         n = np.array([(toxic == 0).sum(), (toxic == 1).sum()]) + 1.0
 
         def ratio(clean, bad):
-            value = np.log((bad + 0.5) / n[1]) - np.log((clean + 0.5) / n[0])
+            value = np.log((bad + 0.5) / n[1]) - np.log((clean + 2) / n[0])
             return np.where(bad >= 3, np.clip(value, 0, 8), 0)
 
         table = np.array(list(words.values())).reshape(-1, 2)

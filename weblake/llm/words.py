@@ -31,11 +31,20 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def span_hashes(body: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+class SpanHashes:
     """64-bit hashes of byte spans; equal bytes give equal hashes wherever they stand."""
-    upto = np.zeros(len(body) + 1, np.uint64)
-    np.cumsum(_BYTES[body] * powers(_BASE, len(body)), out=upto[1:], dtype=np.uint64)
-    return mix((upto[ends] - upto[begins]) * powers(_BACK, len(body) + 1)[begins] + (ends - begins).astype(np.uint64))
+
+    def __init__(self, body: np.ndarray):
+        self.upto = np.zeros(len(body) + 1, np.uint64)
+        np.cumsum(_BYTES[body] * powers(_BASE, len(body)), out=self.upto[1:], dtype=np.uint64)
+        self.back = powers(_BACK, len(body) + 1)
+
+    def of(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.upto[ends] - self.upto[begins]) * self.back[begins] + (ends - begins).astype(np.uint64))
+
+    def of_length(self, size: int) -> np.ndarray:
+        """Of the spans of ``size`` bytes from every place where one fits."""
+        return mix((self.upto[size:] - self.upto[:-size]) * self.back[:-size] + np.uint64(size))
 
 
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +58,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     begins = inside[1:] & (~inside[:-1] | first_byte)
     ends = inside[:-1] & (~inside[1:] | first_byte)
     before = np.concatenate([[0], np.cumsum(begins[:-1])])
-    return span_hashes(body, np.flatnonzero(begins), np.flatnonzero(ends)), before[starts]
+    return SpanHashes(body).of(np.flatnonzero(begins), np.flatnonzero(ends)), before[starts]
 
 
 def windows(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
