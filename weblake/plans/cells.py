@@ -18,7 +18,9 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def padded_key(c) -> F.Column:
-    return F.lpad(c.cast("string"), KEY_DIGITS, "0")
+    """The id with leading zeros up to 13 digits; a longer id stays whole."""
+    digits = c.cast("string")
+    return F.when(F.length(digits) < KEY_DIGITS, F.lpad(digits, KEY_DIGITS, "0")).otherwise(digits)
 
 
 # Expected-result SQL (DuckDB).

@@ -265,11 +265,10 @@ def log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     out = storage.new_work_dir(spark, "log_clean")
     classified = W.classify_lines(_lines(spark, data_dir), keep=["log_file", "line_no", "line", "received_at"])
     kind = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    classified.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(out)
-    clean = spark.read.parquet(f"{out}/kind=clean")
-    quarantine = spark.read.parquet(f"{out}/kind=quarantine")
-    cols = ["log_file", "line_no", "line", "reason"]
-    return clean.select(*cols).unionByName(quarantine.select(*cols))
+    rows = classified.withColumn("kind", kind)
+    rows.write.mode("overwrite").partitionBy("kind").parquet(out)
+    # Either table may be without rows, and then without a folder.
+    return spark.read.schema(rows.schema).parquet(out).select("log_file", "line_no", "line", "reason")
 
 
 def user_agent_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

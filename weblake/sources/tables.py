@@ -51,7 +51,7 @@ def declare_delimited_table(
     st = parse_schema(spark, schema)
     lines = f"{name}_lines"
     spark.sql(f"CREATE TABLE {lines} (line STRING) USING text "
-              f"OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'")
+              f"OPTIONS (recursiveFileLookup 'true', lineSep '\\n') LOCATION '{folder}'")
     select_sql = ", ".join(_column_sql(f, i, sep) for i, f in enumerate(st.fields))
     spark.sql(f"CREATE VIEW {name} AS SELECT {select_sql} FROM {lines}")
     return name
@@ -91,20 +91,22 @@ def load_folder(
     schema: str | T.StructType,
     partition: dict[str, str],
     sep: str = ",",
+    overwrite: bool = False,
 ) -> None:
-    """Append every line of the delimited files under ``folder`` to one static
-    partition of ``table`` (not overwriting).  The files are only read: they
-    stay where they are.  Loading the same folder twice doubles the rows."""
+    """Add every line (up to a line feed) of the delimited files under
+    ``folder`` to one static partition of ``table``, or with ``overwrite`` let
+    them take the place of its rows.  The files are only read: they stay where
+    they are.  Adding the same folder twice doubles the rows."""
     from weblake.sources.delimited import read_delimited
     from weblake.sources.text import read_lines
 
     st = parse_schema(spark, schema)
-    rows = read_delimited(read_lines(spark, folder), st, sep)
+    rows = read_delimited(read_lines(spark, folder, "\n"), st, sep)
     view = f"_load_{uuid.uuid4().hex[:10]}"
     rows.createOrReplaceTempView(view)
     spec = ", ".join(f"{k} = '{v}'" for k, v in partition.items())
     cols = ", ".join(f"`{f.name}`" for f in st.fields)
-    spark.sql(f"INSERT INTO {table} PARTITION ({spec}) SELECT {cols} FROM {view}")
+    spark.sql(f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {table} PARTITION ({spec}) SELECT {cols} FROM {view}")
 
 
 def bucket_of_file(file_name_col) -> F.Column:

@@ -23,13 +23,16 @@ def relative_path(file_uri, root: str, spark: SparkSession):
     return F.regexp_replace(file_uri, pattern, "")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """``file_name string, line string``: every line of every file under
     ``path`` (recursively).  Lines end at LF, CR or CRLF; a final line end adds
-    no empty line.  ``file_name`` is relative to ``path``."""
-    df = spark.read.option("recursiveFileLookup", "true").text(path)
+    no empty line.  With ``line_sep`` only that text ends a line.  ``file_name`` is
+    relative to ``path``."""
+    df = spark.read.option("recursiveFileLookup", "true").text(path, lineSep=line_sep)
+    # The path is a URI: blanks and other characters are escaped in it, a plus sign is not.
+    file = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
     return df.select(
-        relative_path(F.col("_metadata.file_path"), path, spark).alias("file_name"),
+        relative_path(file, path, spark).alias("file_name"),
         F.col("value").alias("line"),
     )
 
