@@ -104,13 +104,24 @@ def test_traffic_windows_count_late_lines_within_bound(spark, tmp_path):
     _write_lines(spark, f"{src}/a-1", [("f", 3, _log_line(late_ok), now), ("f", 4, _log_line(too_late), now)])
     jobs.traffic_window_stream(spark, src + "/*", dst, ckpt, state_partitions=2).stop()
     got = {(r.window_start, r.status_class): r.requests
-           for r in jobs.latest(spark, dst, ["window_start", "status_class"], ["window_end", "requests"]).collect()}
+           for r in jobs.traffic_windows(spark, dst).collect()}
     starts = {k[0] for k in got}
     assert got[(now, "2xx")] == 1 and got[(now, "5xx")] == 1
     assert late_ok in starts and got[(late_ok, "2xx")] == 1
     assert too_late not in starts
 
 
+def test_a_future_dated_line_does_not_make_others_late(spark, tmp_path):
+    src, dst, ckpt = str(tmp_path / "src"), str(tmp_path / "dst"), str(tmp_path / "ckpt")
+    now = dt.datetime(2024, 3, 20, 12, 0, 0)
+    ahead, old = now + dt.timedelta(days=30), now - dt.timedelta(days=9)
+    for k, t in enumerate([ahead, now, now, old]):
+        _write_lines(spark, f"{src}/a-{k}", [("f", k, _log_line(t), now)])
+        jobs.traffic_window_stream(spark, src + "/*", dst, ckpt, state_partitions=2).stop()
+    got = {r.window_start: r.requests for r in jobs.traffic_windows(spark, dst).collect()}
+    assert got == {ahead: 1, now: 2}
+
+
 def test_log_ingest_lands_and_quarantines_across_restart(spark, tmp_path):
     src, dst, ckpt = str(tmp_path / "src"), str(tmp_path / "dst"), str(tmp_path / "ckpt")
     t = dt.datetime(2024, 3, 2, 8, 0, 0)

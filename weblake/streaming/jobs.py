@@ -30,6 +30,9 @@ ACCESS_LINES_SCHEMA = T.StructType(
     ]
 )
 
+#: Input of one micro-batch, at least one file.
+BATCH_BYTES = 8 << 30
+
 TEXT_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -45,11 +48,11 @@ LANDED_COLUMNS = [
 ]
 
 
-def arriving(spark: SparkSession, src: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def arriving(spark: SparkSession, src: str, schema: T.StructType, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Stream of the Parquet files arriving under ``src`` (oldest first)."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(src)
     )
 
@@ -77,11 +80,11 @@ def _run(query_writer, available_now: bool = True, state_partitions: int | None
 
 
 def ingest_logs(
-    spark: SparkSession, src: str, dst: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession, src: str, dst: str, checkpoint: str, bytes_per_batch: int = BATCH_BYTES, available_now: bool = True
 ):
     """Land parsed log lines under ``dst/kind=clean`` and rejects with their
     reason under ``dst/kind=quarantine``, one folder per batch."""
-    stream = arriving(spark, src, ACCESS_LINES_SCHEMA, files_per_batch)
+    stream = arriving(spark, src, ACCESS_LINES_SCHEMA, bytes_per_batch)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch, keep=["log_file", "line_no", "line", "received_at"])
@@ -130,13 +133,13 @@ def word_count_stream(
     src: str,
     dst: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
     available_now: bool = True,
     state_partitions: int | None = None,
 ):
     """The batch word count, unchanged, over arriving text rows; one counter
     per distinct word lives in the state store."""
-    stream = arriving(spark, src, TEXT_SCHEMA, files_per_batch)
+    stream = arriving(spark, src, TEXT_SCHEMA, bytes_per_batch)
     counts = stream.select(F.explode(tokens_of(F.col("content"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
@@ -148,12 +151,12 @@ def browser_count_stream(
     src: str,
     dst: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
     available_now: bool = True,
     state_partitions: int | None = None,
 ):
     """Requests per browser over arriving raw lines, kept current."""
-    stream = arriving(spark, src, ACCESS_LINES_SCHEMA, files_per_batch)
+    stream = arriving(spark, src, ACCESS_LINES_SCHEMA, bytes_per_batch)
     agent = wl.field_after(F.col("line"), '"', 7)
     counts = stream.select(ua.browser(agent).alias("browser")).groupBy("browser").agg(
         F.count(F.lit(1)).alias("count")
@@ -175,25 +178,35 @@ def traffic_window_stream(
     dst: str,
     checkpoint: str,
     lateness: str = "7 days 1 hour",
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
     available_now: bool = True,
     state_partitions: int | None = None,
 ):
     """Requests per five-minute window of log time and status class.
 
     The watermark trails the newest log time by ``lateness``: lines up to that
-    late are counted, and state of older windows is dropped.
+    late are counted, and state of older windows is dropped.  A line dated after it
+    was received counts in the window it names, but for the watermark its time is
+    that of its receipt, so that one wrong clock does not make others late.  Read
+    the result with ``traffic_windows``.
     """
     from weblake.operators.weblog import parse_access_log
 
-    stream = arriving(spark, src, ACCESS_LINES_SCHEMA, files_per_batch)
-    parsed = parse_access_log(stream)
+    stream = arriving(spark, src, ACCESS_LINES_SCHEMA, bytes_per_batch)
+    parsed = parse_access_log(stream).withColumn("seen", F.least("ts", "received_at"))
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 300) * 300)
     counts = (
-        parsed.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", "5 minutes").alias("w"), status_class(F.col("status")).alias("status_class"))
+        parsed.withWatermark("seen", lateness)
+        .groupBy(F.window("seen", "5 minutes").alias("w"), start.alias("window_start"), status_class(F.col("status")).alias("status_class"))
         .agg(F.count(F.lit(1)).alias("requests"))
-        .select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status_class", "requests"
-        )
+        .select(F.col("w.start").alias("seen"), "window_start", "status_class", "requests")
     )
     return _upsert_log(counts, dst, checkpoint, available_now, state_partitions)
+
+
+def traffic_windows(spark: SparkSession, dst: str) -> DataFrame:
+    """Newest counts of ``traffic_window_stream``."""
+    parts = latest(spark, dst, ["seen", "window_start", "status_class"], ["requests"])
+    return parts.groupBy("window_start", (F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("window_end"), "status_class").agg(
+        F.sum("requests").alias("requests")
+    )
