@@ -9,6 +9,8 @@ A document holds an item if enough of the item's windows are found in it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,6 @@ SHARE = 0.5
 SENT_WINDOWS = 1_000_000
 
 _UNITS = "km|cm|mm|m|mi|ft|in|kg|g|mg|lb|lbs|oz|t|l|ml|gal|s|sec|min|h|hr|hrs|hours|minutes|seconds|days|weeks|months|years|meters|metres|miles|feet|inches|pounds|grams|liters|litres|dollars|euros|cents|percent|usd|eur"
-_PLACEHOLDER = "0[nuw]"
 
 
 def template_words(text: Column) -> Column:
@@ -33,34 +34,39 @@ def template_words(text: Column) -> Column:
     semicolon, so that the first word of a sentence is none.
     """
     marked = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{Nd},;] \p{Lu})\p{L}*", " 0w$0 ")
-    marked = F.regexp_replace(marked, rf"(?i)(?<=\d ?)(?:{_UNITS})\b", " 0u$0 ")
-    marked = F.regexp_replace(marked, r"\b\d+(?:[.,:/]\d+)*(?![\p{L}\d])", " 0n$0 ")
-    return F.regexp_extract_all(F.lower(marked), F.lit(rf"{_PLACEHOLDER}\S+|[\p{{L}}\p{{N}}]+"), 0)
+    with_numbers = F.regexp_replace(marked, rf"(?i)(\d) ?({_UNITS})\b", "$1 0u$2 ")
+    with_numbers = F.regexp_replace(with_numbers, r"\b\d+(?:[.,:/]\d+)*(?![\p{L}\d])", " 0n$0 ")
+    marked = F.when(text.rlike("[0-9]"), with_numbers).otherwise(marked)
+    return F.regexp_extract_all(F.lower(marked), F.lit(r"0[nuw]\S+|[a-z0-9\p{L}\p{N}]+"), 0)
 
 
-def _slot(word: Column) -> Column:
-    return word.rlike(f"^{_PLACEHOLDER}")
+def _code(word: Column) -> Column:
+    """A word's hash with its kind in the last two bits: 0 for a plain word, else 1, 2 or 3 for a slot."""
+    kind = F.when(~word.startswith("0"), 0).when(word.startswith("0n"), 1).when(word.startswith("0u"), 2).when(word.startswith("0w"), 3).otherwise(0)
+    return F.shiftleft(F.xxhash64(word), 2) + kind
 
 
 def windows(rows: DataFrame, key: str) -> DataFrame:
-    """``key``, window hash ``window`` and ``pattern`` of every window of ``text``.
+    """``key`` and hash ``window`` of every window of ``text``; null for one of mostly slots.
 
-    ``pattern`` tells for each slot of the window where its value stood first; two
-    windows with one template have the same pattern if their values can be put in
-    place of each other one to one.
+    A window with slots is hashed with a pattern that tells for each slot where its
+    value stood first.  Two windows with one template have the same pattern, and so
+    the same hash, only if their values can be put in place of each other one to
+    one.
     """
-    words = rows.select(key, template_words(F.col("text")).alias("words")).where(F.size("words") >= WINDOW)
-    places = F.sequence(F.lit(1), F.size("words") - WINDOW + 1)
-    kinds = F.transform("words", lambda w: F.when(_slot(w), F.substring(w, 1, 2)).otherwise(w))
-
-    def with_slots(i: Column) -> Column:
-        slots = F.filter(F.slice("words", i, F.lit(WINDOW)), _slot)
-        pattern = F.concat_ws(",", F.transform(slots, lambda s: F.array_position(slots, s).cast("string")))
-        return F.struct(F.when(F.size(slots) <= WINDOW - LEAST_WORDS, F.xxhash64(F.slice("kinds", i, F.lit(WINDOW)))).alias("window"), pattern.alias("pattern"))
-
-    plain = lambda i: F.struct(F.xxhash64(F.slice("words", i, F.lit(WINDOW))).alias("window"), F.lit("").alias("pattern"))
-    found = F.when(F.exists("words", _slot), F.transform(places, with_slots)).otherwise(F.transform(places, plain))
-    return words.withColumn("kinds", kinds).select(key, F.inline(found)).where("window IS NOT NULL")
+    codes = rows.select(key, F.transform(template_words(F.col("text")), _code).alias("codes"))
+    length = F.greatest(F.size("codes") - WINDOW + 1, F.lit(0))
+    names = [f"w{k}" for k in range(WINDOW)]
+    # Eight shifted copies side by side give a row for each window; generated code does the rest.
+    shifted = F.arrays_zip(*(F.slice("codes", F.lit(k + 1), length).alias(name) for k, name in enumerate(names)))
+    spread = codes.select(key, F.inline_outer(shifted).alias(*names)).where("w0 IS NOT NULL")
+    kind = lambda w: w.bitwiseAND(F.lit(3))
+    any_slot = reduce(Column.bitwiseOR, map(F.col, names))
+    slots = F.filter(F.array(*names), lambda w: kind(w) > 0)
+    template = F.transform(F.array(*names), lambda w: F.when(kind(w) == 0, w).otherwise(kind(w)))
+    pattern = F.transform(slots, lambda w: F.array_position(slots, w))
+    with_slots = F.when(F.size(slots) <= WINDOW - LEAST_WORDS, F.xxhash64(template, pattern))
+    return spread.select(key, F.when(kind(any_slot) == 0, F.xxhash64(*names)).otherwise(with_slots).alias("window"))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -71,11 +77,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     under eight words hold nothing and are held by nothing.  Rows that repeat an
     id count as one text.
     """
-    items = windows(benchmark.where("item_id IS NOT NULL"), "item_id").distinct()
+    items = windows(benchmark.where("item_id IS NOT NULL"), "item_id").where("window IS NOT NULL").distinct()
     sizes = items.groupBy("item_id").agg(F.count("*").alias("of"))
     if items.count() <= SENT_WINDOWS:
         items = F.broadcast(items)
-    held = windows(docs, "doc_id").join(items, ["window", "pattern"]).select("doc_id", "item_id", "window", "pattern").distinct()
+    held = windows(docs, "doc_id").join(items, "window").select("doc_id", "item_id", "window").distinct()
     return (
         held.groupBy("doc_id", "item_id").agg(F.count("*").alias("n"))
         .join(sizes, "item_id")
