@@ -21,10 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblake.llm.texts import in_slices, utf8
+from weblake.llm.texts import in_slices, stored, utf8
 from weblake.llm.words import SpanHashes, mix
 from weblake.plans.common import read_table
-from weblake.storage import work_root
 
 #: Bytes of the shortest repeat, and of an anchor.
 LENGTH, ANCHOR = 100, 32
@@ -221,15 +220,15 @@ def _listed(rows: DataFrame, *columns: str) -> DataFrame:
 
 def with_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with an array ``runs`` of the repeated strings in each text: place of the first and number of neighbouring ones; null where there are none."""
-    work_root(docs.sparkSession)
     names = [F.col(f"d.`{c}`") for c in docs.columns]
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("d"), F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"), F.hash("text").alias("row"))
     texts = keyed.select("doc_id", "row", F.col("d.text").alias("text"))
-    runs = _met(texts.mapInArrow(_runs, _RUN)).checkpoint()
+    runs = stored(_met(texts.mapInArrow(_runs, _RUN)), "runs")
     differing = _listed(runs.where("NOT repeat"), "start", "n", "lead")
-    cells = _met(texts.join(differing, ["doc_id", "row"]).mapInArrow(_cells, _CELL)).checkpoint()
+    cells = stored(_met(texts.join(differing, ["doc_id", "row"]).mapInArrow(_cells, _CELL)), "cells")
     strings = _met(cells.where("NOT repeat").mapInArrow(_strings, _RUN))
-    repeats = _listed(runs.where("repeat").select("doc_id", "row", "start", "n").unionAll(cells.where("repeat").select("doc_id", "row", "start", "n")).unionAll(strings.where("repeat").select("doc_id", "row", "start", "n")), "start", "n")
+    repeats = [x.where("repeat").select("doc_id", "row", "start", "n") for x in (runs, cells, strings)]
+    repeats = _listed(repeats[0].unionAll(repeats[1]).unionAll(repeats[2]), "start", "n")
     return keyed.join(repeats, ["doc_id", "row"], "left").select(*names, "runs")
 
 

@@ -7,9 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weblake.storage import new_work_dir
+
 #: Text bytes that one step of an operator holds at a time; a longer text is a step of its own.
 SLICE_BYTES = 4 << 20
 
@@ -53,3 +55,10 @@ def characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def fold_of(doc_id: Column, folds: int) -> Column:
     """Number of the fold a document belongs to, from its id alone; null without an id."""
     return F.crc32(doc_id.cast("string")) % folds
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, read from a table in the shared work folder: worked out once, and safe when executors are lost."""
+    path = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
