@@ -11,6 +11,7 @@ def test_gradients_match_finite_differences():
     rng = np.random.default_rng(3)
     x, live = rng.normal(size=(5, 4, T.WordInputs.SIZE)), np.arange(5)[:, None] < np.array([5, 3, 1, 4])
     y, net = np.array([1.0, 0, 1, 0]), T.Network(hidden=3)
+    assert np.allclose(net.score(x, live), net.forward(x, live), atol=1e-5)
     _, grad = net.gradients(x, live, y)
     for name, value in net.p.items():
         at = tuple(rng.integers(0, n) for n in value.shape)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,22 +39,14 @@ def clean_word(word: str) -> str:
     return word.lower().strip(_PUNCTUATION)
 
 
-def _bucket(text: str) -> int:
-    """Bucket of a short string; the same in every process."""
-    h = 2166136261
-    for c in text:
-        h = (h ^ ord(c)) * 16777619 & 0xFFFFFFFF
-    return (h ^ h >> 15) % BUCKETS
-
-
 def char_grams(word: str) -> list[int]:
-    """Buckets of the character n-grams of a word with its edges marked."""
+    """Buckets of the character n-grams of a word with its edges marked; the same in every process."""
     marked = f"^{word[:64]}$"
-    return [_bucket(marked[i : i + GRAM]) for i in range(max(1, len(marked) - GRAM + 1))]
+    return [crc32(marked[i : i + GRAM].encode("utf-8", "surrogatepass")) % BUCKETS for i in range(max(1, len(marked) - GRAM + 1))]
 
 
 class WordInputs(dict):
-    """Input vector of each cleaned word: its own evidence, the strongest and the mean evidence of its n-grams, and a constant."""
+    """Place in ``table`` of each word's input vector: its own evidence, the strongest and the mean evidence of its n-grams, and a constant."""
 
     SIZE = 4
     REMEMBERED = 300_000
@@ -61,16 +54,24 @@ class WordInputs(dict):
     def __init__(self, words: dict[str, float], chars: np.ndarray):
         super().__init__()
         self.words, self.chars = words, chars
+        self.table = np.zeros((1024, self.SIZE), np.float32)  # the first row stands for no word
+        self.used = 1
+
+    def make_room(self) -> None:
+        """Forgets all words once there are many; places given out before no longer hold."""
+        if self.used > self.REMEMBERED:
+            self.clear()
+            self.used = 1
 
-    def __missing__(self, raw: str) -> tuple[float, ...]:
+    def __missing__(self, raw: str) -> int:
         word = clean_word(raw)
         grams = self.chars[char_grams(word)].tolist() if word else [0.0]
-        vector = (self.words.get(word, 0.0), max(grams), sum(grams) / len(grams), 1.0)
-        if len(self) >= self.REMEMBERED:
-            self.clear()
-        if len(raw) < 64:
-            self[raw] = vector
-        return vector
+        if self.used == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[self.used] = (self.words.get(word, 0.0), max(grams), sum(grams) / len(grams), 1.0)
+        self[raw] = self.used
+        self.used += 1
+        return self.used - 1
 
     @classmethod
     def learn(cls, texts: list[str], toxic: np.ndarray) -> WordInputs:
@@ -155,6 +156,37 @@ class Network:
         out = _sigmoid(pooled @ self.p["o"].astype(x.dtype) + self.p["q"].astype(x.dtype))
         return (out, (on, kept_f, kept_b, s, v, w, pooled)) if keep else out
 
+    def score(self, x: np.ndarray, live: np.ndarray) -> np.ndarray:
+        """The same as ``forward``, for scoring: in single precision, with the windows side by side in memory."""
+        k, (steps, n, _) = self.hidden, x.shape
+        p = {name: np.ascontiguousarray(v.T, np.float32) for name, v in self.p.items()}
+        x, states = np.ascontiguousarray(x.transpose(0, 2, 1), np.float32), np.empty((steps, 2 * k, n), np.float32)
+        whole = live.all(axis=1)
+        for d, order, part in (("f", range(steps), slice(0, k)), ("b", range(steps - 1, -1, -1), slice(k, 2 * k))):
+            h, w, u, c = np.zeros((k, n), np.float32), p[f"W{d}"], p[f"U{d}"], p[f"c{d}"][:, None]
+            for t in order:
+                gates, r = w @ x[t] + c, u @ h
+                zg = gates[: 2 * k]
+                zg += r[: 2 * k]
+                np.exp(np.negative(zg, out=zg), out=zg)
+                zg += 1
+                np.reciprocal(zg, out=zg)
+                new = r[2 * k :]
+                new *= zg[k:]
+                new += gates[2 * k :]
+                np.tanh(new, out=new)
+                new -= h
+                new *= 1 - zg[:k]
+                if not whole[t]:
+                    new *= live[t]
+                h += new
+                states[t, part] = h
+        v = np.tanh(np.matmul(p["A"], states))
+        e = np.where(live, np.einsum("k,tkn->tn", p["a"], v), np.float32(-1e9))
+        weight = np.exp(e - e.max(axis=0))
+        weight /= weight.sum(axis=0)
+        return _sigmoid(p["o"] @ np.einsum("tn,tkn->kn", weight, states) + p["q"])
+
     def gradients(self, x: np.ndarray, live: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean cross entropy and its gradient for every parameter."""
         out, (on, kept_f, kept_b, s, v, w, pooled) = self.forward(x, live, keep=True)
@@ -204,19 +236,20 @@ class Network:
 
 def text_windows(texts: list[str], inputs: WordInputs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Inputs and live steps of all windows, steps first, and the text of each window."""
-    vectors, starts, ends, owner, at = [], [], [], [], 0
+    inputs.make_room()
+    places, starts, ends, owner, at = [], [], [], [], 0
     for i, text in enumerate(texts):
         words = text.split()
-        vectors += map(inputs.__getitem__, words)
+        places += map(inputs.__getitem__, words)
         for a in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
             starts.append(at + a)
             ends.append(at + min(a + WINDOW, len(words)))
             owner.append(i)
         at += len(words)
-    table = np.array(vectors + [(0.0,) * WordInputs.SIZE], np.float32)
+    places = np.array([*places, 0], np.int32)
     steps = np.arange(WINDOW)[:, None] + np.array(starts)
     live = steps < np.array(ends)
-    return table[np.where(live, steps, len(table) - 1)], live, np.array(owner)
+    return inputs.table[places[np.where(live, steps, len(places) - 1)]], live, np.array(owner)
 
 
 class ToxicityModel:
@@ -227,8 +260,8 @@ class ToxicityModel:
         """Score of the worst window of each text."""
         x, live, owner = text_windows(texts, self.inputs)
         out = np.zeros(len(texts))
-        for a in range(0, len(owner), 4096):
-            np.maximum.at(out, owner[a : a + 4096], self.network.forward(x[:, a : a + 4096], live[:, a : a + 4096]))
+        for a in range(0, len(owner), 1024):
+            np.maximum.at(out, owner[a : a + 1024], self.network.score(x[:, a : a + 1024], live[:, a : a + 1024]))
         return out
 
 
