@@ -54,7 +54,13 @@ def test_view_is_stored_and_reflects_its_tables(spark, sf0001):
     df = warehouse.view_query(spark, sf0001)
     db = [r[0] for r in spark.sql("SHOW DATABASES").collect() if r[0].startswith("view_")][-1]
     assert tb.table_type(spark, f"{db}.member_dept") == "VIEW"
-    assert df.count() == spark.sql(f"SELECT * FROM {db}.member_dept").count()
+    assert df.count() > 1
+    one = df.select("id").first()["id"]
+    members = spark.table(f"{db}.members").where(F.col("id") == one).limit(1).collect()
+    schema = spark.table(f"{db}.members").schema
+    spark.sql(f"DROP TABLE {db}.members")
+    spark.createDataFrame(members, schema).write.saveAsTable(f"{db}.members")
+    assert [r.id for r in spark.sql(f"SELECT * FROM {db}.member_dept").collect()] == [one]
 
 
 def test_partition_folders_per_gender(spark, sf0001):

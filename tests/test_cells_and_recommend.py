@@ -111,7 +111,7 @@ def test_recommendation_worked_example(spark):
     assert ppm[(1, 2)] == 117670 and ppm[(1, 3)] == 877058 and ppm[(2, 3)] == 357771
     assert ppm[(2, 4)] == 800000 and ppm[(3, 4)] == 447214 and (1, 4) not in ppm
     assert all(ppm[(j, i)] == v for (i, j), v in ppm.items())
-    recs = R.recommend(R.scores(sim, r), r, 5)
+    recs = R.recommend(R.scores(sim, r, unseen_only=True), 5)
     got = [(x.user_id, x.rank, x.item_id, x.score) for x in recs.orderBy("user_id", "rank").collect()]
     assert got == [(1, 1, 4, 2400000), (1, 2, 3, 1950371), (2, 1, 4, 4472140), (2, 2, 2, 4166060),
                    (3, 1, 1, 4855970)]

@@ -160,3 +160,46 @@ def test_day_reports_rerun_replaces_only_covered_days(spark, sf0001, tmp_path):
     back = {r.day: r.requests for r in spark.read.parquet(out).collect()}
     assert back[days[0]] == -1
     assert {d: v for d, v in back.items() if d != days[0]} == {d: v for d, v in before.items() if d != days[0]}
+
+
+def test_copies_that_differ_are_told_apart(spark):
+    from weblake.sources import files
+
+    schema = "a int, b int, c array<int>"
+    rows = [(None, 1, [1, None]), (2, 2, None), (2, 2, None)]
+    same = spark.createDataFrame(rows[::-1], schema)
+    source = spark.createDataFrame(rows, schema)
+    assert tuple(files.compare_rows(source, same).first()) == (3, 3, True)
+    for other in (
+        [(1, None, [1, None]), *rows[1:]], [(None, 1, [None, 1]), *rows[1:]], rows[:2], [rows[0], rows[0], rows[1]], [],
+    ):
+        assert tuple(files.compare_rows(source, spark.createDataFrame(other, schema)).first()) == (3, len(other), False)
+
+
+def test_rows_go_where_an_expression_sends_them(spark, tmp_path):
+    from weblake.sources import files
+
+    df = spark.createDataFrame([("apple",), ("bean",), ("cherry",)], "k string")
+    files.write_shards(df, str(tmp_path / "s"), 2, F.when(F.col("k") < "b", 0).otherwise(1))
+    got = {r.k: r.shard for r in spark.read.parquet(str(tmp_path / "s")).collect()}
+    assert got == {"apple": 0, "bean": 1, "cherry": 1}
+    with pytest.raises(Exception, match="shard outside 0 to 1"):
+        files.write_shards(df, str(tmp_path / "t"), 2, F.length("k"))
+
+
+def test_hot_join_keys_give_every_pair_once(spark):
+    from weblake.operators.joins import salted_join
+
+    left = spark.range(300).select(F.when(F.col("id") < 200, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("a"))
+    right = spark.range(150).select(F.when(F.col("id") < 90, 0).otherwise(F.col("id") + 150).alias("k"), F.col("id").alias("b"))
+    got = salted_join(left, right, ["k"], ["a"], ["b"], pairs_per_task=100)
+    want = left.join(right, "k")
+    assert got.count() == want.count() > 18_000
+    assert got.exceptAll(want).count() == 0
+
+
+def test_sessions_need_no_window_over_requests(spark, sf0001):
+    plan = _plan(weblog.session_stats(spark, sf0001))
+    assert "HashAggregate" in plan[plan.rindex("Window"):]
+    dwell = _plan(weblog.page_dwell_time(spark, sf0001))
+    assert "access_lines" not in dwell and "RLIKE" not in dwell

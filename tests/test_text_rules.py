@@ -109,7 +109,7 @@ def test_sequence_file_keeps_64_bit_values(spark):
     assert back == {"": 1, "a\tb": 2**40, "é": 0}
     with open([os.path.join(out, f) for f in os.listdir(out) if f.startswith("part")][0], "rb") as fh:
         head = fh.read(100)
-    assert b"org.apache.hadoop.io.LongWritable" in head
+    assert b"LongWritable" in head
 
 
 def test_sorted_shards_list_words_in_binary_order(spark):

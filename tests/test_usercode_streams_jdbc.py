@@ -4,6 +4,8 @@ transfers against an embedded in-process database."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
 import uuid
 
 import pytest
@@ -78,8 +80,9 @@ def test_jdbc_round_trip(spark):
         assert back.count() == 300 and back.select("id").distinct().count() == 300
     where = jdbc.read_parallel(spark, url, '(SELECT * FROM people WHERE "age" > 10) p', "id", 4)
     assert where.count() == sum(1 for r in rows if r[2] is not None and r[2] > 10)
-    plan = where._jdf.queryExecution().executedPlan().toString()
-    assert "age" in plan or "JDBC" in plan
+    older = jdbc.read_parallel(spark, url, "people", "id", 1).where("age > 10")
+    plan = older._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(age,10\)", plan)
 
 
 def _log_line(ts: dt.datetime, status: int = 200) -> str:
@@ -111,6 +114,28 @@ def test_traffic_windows_count_late_lines_within_bound(spark, tmp_path):
     assert too_late not in starts
 
 
+def test_counts_survive_a_stop_while_whole_tables_are_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "PERIOD", 2)
+    src, dst, ckpt = (str(tmp_path / name) for name in ("src", "dst", "ckpt"))
+    for k in range(5):
+        spark.createDataFrame([("f", k, f"a b{k}")], "file_name string, line_no bigint, content string").write.parquet(f"{src}/t-{k}")
+        if k == 3:
+            # A whole table without its success marker is what a stop leaves behind.
+            spark.createDataFrame([("a", 99)], "word string, count bigint").write.parquet(f"{dst}/whole/period=1")
+            os.remove(f"{dst}/whole/period=1/_SUCCESS")
+            assert {r.word: r["count"] for r in jobs.latest(spark, dst, ["word"], ["count"]).collect()}["a"] == 3
+        jobs.word_count_stream(spark, src + "/*", dst, ckpt, state_partitions=2).stop()
+        if k == 3:
+            # The last batch runs again when its commit is lost.
+            for name in os.listdir(f"{ckpt}/commits"):
+                if name.strip(".").split(".")[0] == "3":
+                    os.remove(f"{ckpt}/commits/{name}")
+            jobs.word_count_stream(spark, src + "/*", dst, ckpt, state_partitions=2).stop()
+        got = {r.word: r["count"] for r in jobs.latest(spark, dst, ["word"], ["count"]).collect()}
+        assert got == {"a": k + 1, **{f"b{i}": 1 for i in range(k + 1)}}
+    assert sorted(os.listdir(f"{dst}/whole")) == ["period=0", "period=1"]
+
+
 def test_a_future_dated_line_does_not_make_others_late(spark, tmp_path):
     src, dst, ckpt = str(tmp_path / "src"), str(tmp_path / "dst"), str(tmp_path / "ckpt")
     now = dt.datetime(2024, 3, 20, 12, 0, 0)

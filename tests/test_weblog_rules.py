@@ -171,3 +171,23 @@ def test_dwell_matches_brute_force(spark, chunk):
         nxt = rows[i + 1][4] if i + 1 < len(rows) else None
         d = None if nxt is None or (nxt - row[4]).total_seconds() > 1800 else int((nxt - row[4]).total_seconds())
         assert got[i] == d, i
+
+
+def test_fields_keep_their_place_whatever_they_hold(spark):
+    # Made-up line with a NUL, control characters and stray quotes inside its fields.
+    line = 'a" - - [20/Mar/2024:12:00:00 +0000] "GET /x HTTP/1.1" 200 10 " h" "r\x00s" " "agent\x00 x" "fwd" u" - - 0.001'.replace('" "agent', '- "agent')
+    df = spark.createDataFrame([("f", 1, line, None)], "log_file string, line_no bigint, line string, received_at timestamp")
+    row = W.parse_access_log(df).first()
+    got = (row.client_ip, row.status, row.host, row.referrer, row.user_agent, row.forwarded_for, row.upstream_addr, str(row.request_time))
+    assert got == ('a"', 200, " h", "r\x00s", "agent\x00 x", "fwd", 'u"', "0.001")
+    bad = line.replace("+0000]", '+0000" x]')
+    assert W.classify_lines(df.withColumn("line", F.lit(bad))).first().reason == "bad_time"
+
+
+def test_referrer_hosts(spark):
+    cases = {
+        "http://H.example:80/p": "h.example", "http://h": "h", "http://[::1]:80/p": "[::1]", "http://h?x": None,
+        "http://h#x": None, "/p": None, "h/p": None, None: None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "r string")
+    assert [x.h for x in df.select(wl.referrer_host(F.col("r")).alias("h")).collect()] == list(cases.values())

@@ -24,8 +24,16 @@ LAYOUT = (
     r'^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\d{3}) (\d+|-) "([^"]*)" '
     r'"([^"]*)" (\S+) "([^"]*)" "([^"]*)" (\S+) (\S+) (\S+) (\S+)\z'
 )
-_FIELD_SEP = "\u0000"
-_ALL_GROUPS = _FIELD_SEP.join(f"${i}" for i in range(1, 17))
+
+# Fields in the order they are cut.  A field between quotes holds no quote and
+# one between blanks no blank, so a quote and a blank part them safely; the time
+# may hold both and stands last.
+FIELDS = (
+    "ip", "ident", "user", "request", "status", "bytes", "host", "referrer", "extra", "agent",
+    "forwarded_for", "upstream_addr", "upstream_status", "upstream_time", "request_time", "time",
+)
+_FIELD_SEP = '" '
+_ALL_GROUPS = _FIELD_SEP.join(f"${i}" for i in (1, 2, 3, *range(5, 17), 4))
 
 # The time field as written: day/English month abbreviation/year:time offset.
 TIME_SHAPE = r"^\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\z"
@@ -42,11 +50,11 @@ def strip_blanks(line: Column) -> Column:
 
 
 def layout_fields(trimmed: Column) -> Column:
-    """Array of the sixteen layout fields of a line that fits ``LAYOUT``.
+    """Array of the sixteen ``FIELDS`` of a line that fits ``LAYOUT``.
 
     Only meaningful where ``trimmed.rlike(LAYOUT)``; callers test that first.
     """
-    return F.split(F.regexp_replace(trimmed, LAYOUT, _ALL_GROUPS), _FIELD_SEP)
+    return F.split(F.regexp_replace(trimmed, LAYOUT, _ALL_GROUPS), _FIELD_SEP, len(FIELDS))
 
 
 def dash_null(c: Column) -> Column:
@@ -90,8 +98,8 @@ def url_path(url: Column) -> Column:
     return F.substring_index(url, "?", 1)
 
 
-# scheme://host[:port][/...]; the host excludes the port.
-_ABSOLUTE_URL = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#:@\s]+)(?::\d*)?(?:[/?#].*)?\z"
+# scheme://host[:port][/...]; the host excludes the port.  An IPv6 host stands in brackets.
+_ABSOLUTE_URL = r"^[A-Za-z][A-Za-z0-9+.\-]*://(\[[0-9A-Fa-f:.]+\]|[^/?#:@\s\[\]]+)(?::\d*)?(?:/.*)?\z"
 
 
 def referrer_host(referrer: Column) -> Column:

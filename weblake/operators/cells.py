@@ -104,13 +104,19 @@ def put(
     return store, rejected
 
 
-def write_ranges(cells: DataFrame, path: str, n: int) -> None:
-    """Store cells in ``n`` sorted, non-overlapping row-key ranges.
+#: Cells in a key range of a stored table, some tens of megabytes.
+CELLS_PER_RANGE = 1_000_000
+
+
+def write_ranges(cells: DataFrame, path: str, n: int | None = None) -> None:
+    """Store cells in ``n`` sorted, non-overlapping row-key ranges, by default one
+    for every ``CELLS_PER_RANGE`` cells.
 
     Range-partitions by row key (sampled bounds), sorts each range, and writes
     it under ``range_no=<k>``; a small ``_ranges`` index records each range's
     first and last key.
     """
+    n = n or max(1, -(-cells.count() // CELLS_PER_RANGE))
     ranged = cells.repartitionByRange(n, "row_key").withColumn("range_no", F.spark_partition_id())
     (
         ranged.sortWithinPartitions("range_no", *COORD)

@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_out(df: DataFrame, by: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input that has fewer partitions than the cluster has cores.
+def spread_out(df: DataFrame, partitions: int, by: list[str]) -> DataFrame:
+    """The same rows in ``partitions`` partitions, dealt by a hash of ``by``.
 
-    Per-row work such as regex parsing runs one task per input split; a
-    small input stored as one row group would be parsed by a single core.
-    When ``df`` has fewer than ``min_partitions`` (default: the default
-    parallelism) partitions it is hash-partitioned on ``by`` (or spread
-    round-robin); a large input, which already has many splits, is returned
-    unchanged, so no shuffle is added at scale.
+    Per-row work such as regex parsing runs one task per input split, so a small
+    file with a single row group keeps one core busy.  Spreading shuffles whole
+    rows; large inputs have splits enough and are better read as they are.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if by:
-        return df.repartition(target, F.xxhash64(*[F.col(c) for c in by]))
-    return df.repartition(target)
+    return df.repartition(partitions, F.xxhash64(*by))

@@ -103,6 +103,10 @@ def query_parameters(df: DataFrame, url: str, keep: list[str]) -> DataFrame:
     return map_rows(df.select(*dict.fromkeys(keep + [url])), setup, expand, out_schema)
 
 
+#: Partial results that a task of ``reduce_by_key`` keeps before it sends them on.
+KEYS_HELD = 500_000
+
+
 def reduce_by_key(
     df: DataFrame,
     key: str,
@@ -113,24 +117,35 @@ def reduce_by_key(
     """``key, value``: ``reduce_fn`` over all values of each key.
 
     ``reduce_fn`` must be associative (its result may be reduced again with
-    other results), as a combiner's must be.  Each task reduces its own rows
-    per key first; the shuffle then carries one partial per key per task.
+    other results), as a combiner's must be.  Each task merges batches as they come
+    and sends on what it has whenever ``KEYS_HELD`` keys have gathered.  The partial
+    results are then sorted by key, so that the last step holds one batch and the
+    key it ended with.
     """
     schema = f"{key} string, {value} {value_type}"
 
+    def reduced(*parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat(parts, ignore_index=True).groupby(key, sort=False, dropna=False)[value].agg(reduce_fn).reset_index()
+
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partials: list[pd.DataFrame] = []
+        held: list[pd.DataFrame] = []
         for batch in batches:
-            partials.append(batch.groupby(key, sort=False, dropna=False)[value].agg(reduce_fn).reset_index())
-        if partials:
-            merged = pd.concat(partials, ignore_index=True)
-            yield merged.groupby(key, sort=False, dropna=False)[value].agg(reduce_fn).reset_index()
+            held = [reduced(*held, batch)] if len(batch) else held
+            if held and len(held[0]) > KEYS_HELD:
+                yield held.pop()
+        yield from held
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [pdf[key].iloc[0]], value: [reduce_fn(pdf[value])]})
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last: list[pd.DataFrame] = []
+        for batch in batches:
+            if len(batch):
+                merged = reduced(*last, batch)
+                last = [merged.iloc[-1:]]
+                yield merged.iloc[:-1]
+        yield from last
 
     partial = df.select(F.col(key).cast("string"), value).mapInPandas(combine, schema)
-    return partial.groupBy(key).applyInPandas(final, schema)
+    return partial.repartition(key).sortWithinPartitions(key).mapInPandas(final, schema)
 
 
 def count_values(values: pd.Series) -> int:

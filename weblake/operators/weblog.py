@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from weblake.functions import useragent as ua
 from weblake.functions import weblog as wl
-from weblake.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
 
 PARSED_FIELDS = [
     "client_ip",
@@ -47,12 +46,15 @@ def _layout_stage(df: DataFrame, line: str) -> DataFrame:
     )
 
 
+def _field(name: str) -> Column:
+    return F.get(F.col("_g"), wl.FIELDS.index(name))
+
+
 def _time_stage(df: DataFrame) -> DataFrame:
-    g = F.col("_g")
-    request = F.get(g, 4)
+    request = _field("request")
     return df.select(
         "*",
-        wl.parse_log_time(F.get(g, 3)).alias("_ts"),
+        wl.parse_log_time(_field("time")).alias("_ts"),
         F.when(request.rlike(wl.REQUEST_SHAPE), request).alias("_req"),
     )
 
@@ -67,28 +69,27 @@ def _reason() -> Column:
 
 
 def _parsed_exprs() -> list[tuple[str, Column]]:
-    g = F.col("_g")
 
-    def f(i: int) -> Column:
-        return wl.dash_null(F.get(g, i))
+    def f(name: str) -> Column:
+        return wl.dash_null(_field(name))
 
     req = F.col("_req")
     return [
-        ("client_ip", f(0)),
+        ("client_ip", f("ip")),
         ("ts", F.col("_ts")),
         ("method", wl.dash_null(F.regexp_extract(req, wl.REQUEST_SHAPE, 1))),
         ("url", wl.dash_null(F.regexp_extract(req, wl.REQUEST_SHAPE, 2))),
         ("protocol", wl.dash_null(F.regexp_extract(req, wl.REQUEST_SHAPE, 3))),
-        ("status", F.get(g, 5).try_cast("int")),
-        ("bytes_sent", f(6).try_cast("bigint")),
-        ("host", f(7)),
-        ("referrer", f(8)),
-        ("user_agent", f(10)),
-        ("forwarded_for", f(11)),
-        ("upstream_addr", f(12)),
-        ("upstream_status", f(13).try_cast("int")),
-        ("upstream_time", f(14).try_cast("decimal(9,3)")),
-        ("request_time", f(15).try_cast("decimal(9,3)")),
+        ("status", _field("status").try_cast("int")),
+        ("bytes_sent", f("bytes").try_cast("bigint")),
+        ("host", f("host")),
+        ("referrer", f("referrer")),
+        ("user_agent", f("agent")),
+        ("forwarded_for", f("forwarded_for")),
+        ("upstream_addr", f("upstream_addr")),
+        ("upstream_status", f("upstream_status").try_cast("int")),
+        ("upstream_time", f("upstream_time").try_cast("decimal(9,3)")),
+        ("request_time", f("request_time").try_cast("decimal(9,3)")),
     ]
 
 
@@ -188,14 +189,13 @@ def with_location(
     ranges: DataFrame,
     ip: str = "client_ip",
     cols: tuple[str, ...] = ("country", "province", "city"),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds the columns of the range holding each dotted IPv4 address.
 
     Equi-join on the /16 block, then the range condition; no row is dropped
     or repeated, as ranges do not overlap.  Unmatched rows get NULLs.
     """
-    bins = sized_broadcast(range_bins(ranges, cols), max_broadcast_rows)
+    bins = range_bins(ranges, cols)
     num = wl.ipv4_number(F.col(ip))
     left = df.select("*", num.alias("_ipnum"), F.shiftright(num, 16).alias("_lbin"))
     cond = (
@@ -207,16 +207,14 @@ def with_location(
     return joined.select(*df.columns, *cols)
 
 
-def traffic_by_location(
-    parsed: DataFrame, ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def traffic_by_location(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
     """Requests per (country, province, city).
 
     Requests are first counted per address (a partial aggregation collapses a
     hot gateway address), so only distinct addresses meet the range table.
     """
     per_ip = parsed.groupBy("client_ip").agg(F.count(F.lit(1)).alias("_n"))
-    located = with_location(per_ip, ranges, "client_ip", max_broadcast_rows=max_broadcast_rows)
+    located = with_location(per_ip, ranges, "client_ip")
     return located.groupBy("country", "province", "city").agg(F.sum("_n").alias("requests"))
 
 
@@ -304,91 +302,46 @@ def top_urls_per_day(parsed: DataFrame, k: int = 10) -> DataFrame:
 # --------------------------------------------------------------------------
 # Sessions
 #
-# A visitor's rows are cut into fixed time chunks.  Within a (visitor, chunk)
-# a window finds the gaps; a small per-chunk summary, windowed per visitor,
-# carries the previous chunk's last time and the running session count across
-# chunk borders.  No task ever holds more than one chunk of one visitor, so a
-# hot visitor (a shared gateway) is spread over many tasks.
+# A visitor's rows are cut into fixed time chunks, no longer than the gap that
+# parts two sessions, so that no session ends inside a chunk.  One summary row per
+# chunk is then enough to number sessions and to find the request that follows a
+# chunk.  A hot visitor (a shared gateway) is spread over many tasks.
 
 
-def _visitor_key(cols: list[str]) -> Column:
-    parts = [F.when(F.col(c).isNull(), F.lit("\u0001")).otherwise(F.concat(F.lit("\u0002"), F.col(c))) for c in cols]
-    return F.concat_ws("\u0000", *parts)
+def _chunk(ts: str, chunk_seconds: int, gap_seconds: int) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(min(chunk_seconds, gap_seconds) * 1_000_000))
 
 
-def _session_frames(
-    df: DataFrame,
-    visitor: list[str],
-    ts: str,
-    order: list[str],
-    gap_seconds: int,
-    chunk_seconds: int,
-):
-    gap = gap_seconds * 1_000_000
-    rows = df.select(
-        "*",
-        _visitor_key(visitor).alias("_vk"),
-        F.unix_micros(F.col(ts)).alias("_us"),
-    ).withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)))
-    w = Window.partitionBy("_vk", "_chunk").orderBy("_us", *order)
-    prev = F.lag("_us").over(w)
-    rows = rows.select(
-        "*",
-        F.when(prev.isNotNull() & (F.col("_us") - prev > gap), 1).otherwise(0).alias("_start"),
-        F.lead("_us").over(w).alias("_next"),
-    ).withColumn(
-        "_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    summary = rows.groupBy("_vk", "_chunk").agg(
-        F.min("_us").alias("_min"), F.max("_us").alias("_max"), F.sum("_start").alias("_starts")
-    )
-    wv = Window.partitionBy("_vk").orderBy("_chunk")
-    prev_max = F.lag("_max").over(wv)
-    first_new = F.when(prev_max.isNull() | (F.col("_min") - prev_max > gap), 1).otherwise(0)
-    summary = summary.select("_vk", "_chunk", "_min", "_starts", first_new.alias("_first_new"), F.lead("_min").over(wv).alias("_next_min"))
-    summary = summary.select(
-        "_vk",
-        "_chunk",
-        "_first_new",
-        "_next_min",
-        F.coalesce(
-            F.sum(F.col("_first_new") + F.col("_starts")).over(
-                wv.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return rows.join(summary, ["_vk", "_chunk"], "inner"), gap
+def _micros_between(earlier: Column, later: Column) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def sessionize(
-    df: DataFrame,
-    visitor: list[str],
-    ts: str = "ts",
-    gap_seconds: int = 1800,
+def session_stats(
+    parsed: DataFrame, visitor: list[str] = ("client_ip", "user_agent"), gap_seconds: int = 1800,
     chunk_seconds: int = 900,
 ) -> DataFrame:
-    """Adds ``session_no``: a visitor's sessions numbered from 1 in time order.
+    """Start, end and hits of every session, numbered from 1 per visitor.
 
-    A row opens a session when it is the visitor's first or comes more than
-    ``gap_seconds`` after the previous row (exactly the gap stays in).
+    A request opens a session when it is the visitor's first or comes more than
+    ``gap_seconds`` after the one before (exactly the gap stays in).
     """
-    joined, _ = _session_frames(df, visitor, ts, [], gap_seconds, chunk_seconds)
-    session_no = (F.col("_offset") + F.col("_first_new") + F.col("_local")).cast("bigint")
-    return joined.select(*df.columns, session_no.alias("session_no"))
+    chunks = parsed.groupBy(*visitor, _chunk("ts", chunk_seconds, gap_seconds).alias("_chunk")).agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_hits")
+    )
+    w = Window.partitionBy(*visitor).orderBy("_chunk")
+    pause = _micros_between(F.lag("_last").over(w), F.col("_first"))
+    opens = F.when(pause <= gap_seconds * 1_000_000, 0).otherwise(1)
+    numbered = chunks.withColumn("_opens", opens).withColumn("session_no", F.sum("_opens").over(w))
+    return numbered.groupBy(*visitor, "session_no").agg(
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("session_end"),
+        F.sum("_hits").alias("hits"),
+    )
 
 
-def session_stats(
-    parsed: DataFrame, visitor: list[str] = ("client_ip", "user_agent"), gap_seconds: int = 1800,
-    chunk_seconds: int = 900,
-) -> DataFrame:
-    visitor = list(visitor)
-    s = sessionize(parsed.select(*visitor, "ts"), visitor, "ts", gap_seconds, chunk_seconds)
-    return s.groupBy(*visitor, "session_no").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("hits"),
-    )
+def _visitor_key(cols: list[str]) -> Column:
+    parts = [F.when(F.col(c).isNull(), F.lit("\u0001")).otherwise(F.concat(F.lit("\u0002"), F.col(c))) for c in cols]
+    return F.concat_ws("\u0000", *parts)
 
 
 def dwell_time(
@@ -400,9 +353,16 @@ def dwell_time(
     chunk_seconds: int = 900,
 ) -> DataFrame:
     """Adds ``dwell_seconds``: whole seconds to the visitor's next request in
-    the same session, NULL for a session's last request."""
-    joined, gap = _session_frames(parsed, list(visitor), ts, list(order), gap_seconds, chunk_seconds)
-    nxt = F.coalesce(F.col("_next"), F.col("_next_min"))
-    delta = nxt - F.col("_us")
-    dwell = F.when(delta <= gap, F.floor(delta / F.lit(1_000_000))).cast("bigint")
+    the same session, NULL for a session's last request.
+
+    ``parsed`` is read twice; store it first when it is costly to work out.
+    """
+    rows = parsed.select("*", _visitor_key(list(visitor)).alias("_vk"), _chunk(ts, chunk_seconds, gap_seconds).alias("_chunk"))
+    chunks = rows.groupBy("_vk", "_chunk").agg(F.min(ts).alias("_first"))
+    following = F.lead("_first").over(Window.partitionBy("_vk").orderBy("_chunk"))
+    after = chunks.select("_vk", "_chunk", following.alias("_after"))
+    w = Window.partitionBy("_vk", "_chunk").orderBy(ts, *order)
+    joined = rows.withColumn("_next", F.lead(ts).over(w)).join(after, ["_vk", "_chunk"])
+    pause = _micros_between(F.col(ts), F.coalesce("_next", "_after"))
+    dwell = F.when(pause <= gap_seconds * 1_000_000, F.floor(pause / F.lit(1_000_000))).cast("bigint")
     return joined.select(*parsed.columns, dwell.alias("dwell_seconds"))

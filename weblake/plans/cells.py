@@ -89,11 +89,11 @@ def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_range_scan(
-    spark: SparkSession, data_dir: str, start: str = "0000001200000", stop: str = "0000001400000", ranges: int = 16
+    spark: SparkSession, data_dir: str, start: str = "0000001200000", stop: str = "0000001400000"
 ) -> DataFrame:
     """Store the cells in sorted key ranges, then read ``[start, stop)``."""
     path = storage.new_work_dir(spark, "cell_ranges")
-    C.write_ranges(_cells(spark, data_dir), path, ranges)
+    C.write_ranges(_cells(spark, data_dir), path)
     return C.scan(C.key_range(spark, path, start, stop))
 
 

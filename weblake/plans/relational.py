@@ -215,21 +215,16 @@ GROUP BY 1
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per (brand, supplier nation).
 
-    The fact side is pre-aggregated per (part, supplier) before meeting the
-    dimensions, so each join sees one row per key pair instead of every line.
+    Lines meet the dimensions first: few lines share a part and a supplier, while
+    brands and nations are few, so that each task sends on a handful of sums.
     """
-    li = read_table(spark, data_dir, "lineitem")
+    li = read_table(spark, data_dir, "lineitem").select("l_partkey", "l_suppkey", "l_extendedprice", "l_discount")
     part = read_table(spark, data_dir, "part").select("p_partkey", "p_brand")
     supp = read_table(spark, data_dir, "supplier").select("s_suppkey", "s_nationkey")
-    facts = li.groupBy("l_partkey", "l_suppkey").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("_rev"),
-        F.count(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("_revn"),
-    )
-    j = facts.join(part, facts.l_partkey == part.p_partkey).join(supp, facts.l_suppkey == supp.s_suppkey)
+    j = li.join(part, li.l_partkey == part.p_partkey).join(supp, li.l_suppkey == supp.s_suppkey)
     return j.groupBy("p_brand", "s_nationkey").agg(
-        F.sum("_lines").alias("lines"),
-        F.when(F.sum("_revn") > 0, F.sum("_rev")).alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"),
     )
 
 

@@ -159,18 +159,17 @@ def retry_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     landed in a primary file of the same collector (exact text), and how many
     are new.
 
-    Primary lines are reduced to distinct (collector, line hash, line) before
-    the join, so repeated lines cross the shuffle once per task.
+    Lines are compared by SHA-256, so that the shuffle carries 32 bytes for each
+    distinct primary line instead of its text.
     """
     lines = read_table(spark, data_dir, "access_lines").select(
         "log_file",
-        "line",
+        F.unhex(F.sha2("line", 256)).alias("digest"),
         F.substring_index("log_file", "/", 1).alias("collector"),
         F.col("log_file").contains(".retry.").alias("is_retry"),
-    ).withColumn("h", F.xxhash64("line"))
-    seen = lines.where(~F.col("is_retry")).select("collector", "h", "line").distinct().withColumn("seen", F.lit(1))
-    retry = lines.where(F.col("is_retry"))
-    joined = retry.join(seen, ["collector", "h", "line"], "left")
+    )
+    seen = lines.where(~F.col("is_retry")).select("collector", "digest").distinct().withColumn("seen", F.lit(1))
+    joined = lines.where(F.col("is_retry")).join(seen, ["collector", "digest"], "left")
     return joined.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("seen").alias("resent_lines"),

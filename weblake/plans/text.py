@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from weblake import storage
 from weblake.functions.weblog import java_regex_quote
 from weblake.operators import text as T
-from weblake.plans.common import read_table, table_path
+from weblake.plans.common import read_spread, read_table, table_path
 from weblake.sources import files
 from weblake.sources import text as text_io
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    from weblake.operators.layout import spread_out
-
-    return spread_out(read_table(spark, data_dir, "text_corpus"), ["content"])
+    return read_spread(spark, data_dir, "text_corpus", "content")
 
 
 # Expected-result SQL (DuckDB): tokens of every content value by the line and

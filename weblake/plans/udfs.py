@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from weblake import storage
 from weblake.operators import usercode as U
 from weblake.operators.weblog import parse_access_log
-from weblake.plans.common import read_table
+from weblake.plans.common import read_spread, read_table
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    from weblake.operators.layout import spread_out
-
-    return parse_access_log(spread_out(read_table(spark, data_dir, "access_lines"), ["line"]))
+    return parse_access_log(read_spread(spark, data_dir, "access_lines", "line"))
 
 
 def udf_scalar(spark: SparkSession, data_dir: str) -> DataFrame:

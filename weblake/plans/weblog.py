@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from weblake import storage
 from weblake.functions import weblog as wl
 from weblake.operators import weblog as W
-from weblake.plans.common import read_table, table_path
+from weblake.plans.common import read_spread, read_table, table_path
 from weblake.sources import text as text_io
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from weblake.operators.layout import spread_out
-
-    return spread_out(read_table(spark, data_dir, "access_lines"), ["line"])
+    return read_spread(spark, data_dir, "access_lines", "line")
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +150,7 @@ FROM parsed GROUP BY 1
 """
 
 REFERRER_FLOWS_SQL = PARSED_LOG_SQL + r"""
-SELECT lower(nullif(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#:@\s]+)(?::\d*)?(?:[/?#].*)?\z', 1), '')) AS referrer_host,
+SELECT lower(nullif(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.\-]*://(\[[0-9A-Fa-f:.]+\]|[^/?#:@\s\[\]]+)(?::\d*)?(?:/.*)?\z', 1), '')) AS referrer_host,
        split_part(url, '?', 1) AS target_path, count(*) AS requests
 FROM parsed GROUP BY 1, 2
 """
@@ -315,10 +313,12 @@ def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds until each visitor's next request; the parsed lines are stored
+    first, since two steps read them."""
     p = _parsed(spark, data_dir).select(
         "log_file", "line_no", "client_ip", "user_agent", "ts", "url", "received_at"
     )
-    d = W.dwell_time(p)
+    d = W.dwell_time(storage.stored(p, "dwell"))
     return d.select("log_file", "line_no", "client_ip", "user_agent", "ts", "url", "dwell_seconds")
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 import io
 import pickle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weblake import storage
 
@@ -159,14 +160,18 @@ def shard_of(col: str, n: int):
     return F.pmod(F.hash(F.col(col)), F.lit(n)).cast("int")
 
 
-def write_shards(df: DataFrame, path: str, n: int, by: str, fmt: str = "parquet") -> None:
-    """Write every row into ``path/shard=<k>`` for its key's shard ``k``.
+def write_shards(df: DataFrame, path: str, n: int, by: str | Column, fmt: str = "parquet") -> None:
+    """Write every row into ``path/shard=<k>``.
+
+    ``by`` is a column whose hash gives the shard, or an expression that gives the
+    number itself; a number outside 0 to ``n - 1`` or NULL stops the job.
 
     No shuffle: each task writes the shards it holds.  All ``n`` folders
     exist afterwards, empty ones included.
     """
     spark = df.sparkSession
-    df.withColumn("shard", shard_of(by, n)).write.mode("overwrite").partitionBy("shard").format(fmt).save(path)
+    shard = shard_of(by, n) if isinstance(by, str) else F.when(by.between(0, n - 1), by.cast("int")).otherwise(F.raise_error(F.lit(f"shard outside 0 to {n - 1}")).cast("int"))
+    df.withColumn("shard", shard).write.mode("overwrite").partitionBy("shard").format(fmt).save(path)
     for k in range(n):
         folder = f"{path}/shard={k}"
         if not storage.path_exists(spark, folder):
@@ -223,45 +228,38 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def fingerprint(df: DataFrame) -> DataFrame:
-    """One row: row count and two order-independent 64-bit checksums."""
-    cols = [F.col(c) for c in df.columns]
-    return df.select(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
+def _row_key(df: DataFrame) -> list[Column]:
+    """Two independent 64-bit hashes of a row, in which NULLs count by their place."""
+    parts: list[Column] = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+        parts += [F.to_json(F.struct(c), {"ignoreNullFields": "false"}) if nested else c, c.isNull()]
+    return [F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit("second"), *parts).alias("_h2")]
+
+
+def compare_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row ``source_rows, target_rows, rows_match``: whether both hold the same
+    rows the same number of times.  Only hashes are shuffled."""
+    sides = [df.select(*_row_key(df), F.lit(i).alias("_a"), F.lit(1 - i).alias("_b")) for df, i in ((a, 1), (b, 0))]
+    counts = sides[0].unionAll(sides[1]).groupBy("_h1", "_h2").agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+    return counts.agg(
+        F.coalesce(F.sum("_a"), F.lit(0)).alias("source_rows"),
+        F.coalesce(F.sum("_b"), F.lit(0)).alias("target_rows"),
+        F.coalesce(F.bool_and(F.col("_a") == F.col("_b")), F.lit(True)).alias("rows_match"),
     )
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row ``equal``: true when both hold the same rows the same number of
-    times.  One shuffle: rows tagged +1/-1, grouped, any non-zero total is a
-    difference."""
-    cols = a.columns
-    tagged = a.select(*cols, F.lit(1).alias("_d")).unionByName(b.select(*cols, F.lit(-1).alias("_d")))
-    diff = tagged.groupBy(*cols).agg(F.sum("_d").alias("_n")).where(F.col("_n") != 0)
-    return diff.agg(F.count(F.lit(1)).alias("_bad")).select((F.col("_bad") == 0).alias("equal"))
-
-
 def copy_dataset(spark: SparkSession, src: str, dst: str, fmt: str = "parquet") -> DataFrame:
     """Copy a dataset to another folder or file system and reconcile it.
 
     Returns one row ``source_rows, target_rows, rows_match``.  The source is
-    only read.  Checksums decide mismatches cheaply; when they agree, an
-    exact multiset comparison confirms.
+    only read.
     """
     storage.refuse_overlap(spark, dst, [src])
     source = spark.read.format(fmt).load(src)
     convert(source, dst, fmt)
-    target = spark.read.format(fmt).load(dst)
-    fs, ft = fingerprint(source).first(), fingerprint(target).first()
-    match = fs == ft
-    if match:
-        match = bool(same_rows(source, target).first()["equal"])
-    return spark.createDataFrame(
-        [(int(fs["rows"]), int(ft["rows"]), match)],
-        "source_rows bigint, target_rows bigint, rows_match boolean",
-    )
+    return compare_rows(source, spark.read.format(fmt).load(dst))
 
 
 def compact(spark: SparkSession, src: str, dst: str, n: int = 4, fmt: str = "parquet") -> DataFrame:

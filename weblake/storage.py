@@ -6,8 +6,8 @@ can reach.  On a cluster that folder is the one named by
 a machine-local folder there.  Only a local-mode session without the setting
 gets a fresh temporary folder (tests and laptop runs).
 
-File-system calls go through Hadoop's ``FileSystem`` so that HDFS, object
-stores and local paths all behave the same.
+File-system calls go through Spark's own file-system layer, so that object
+stores, cluster file systems and local paths all behave the same.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -72,18 +72,18 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def list_data_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files directly or recursively under ``path`` (names not starting
-    with ``_`` or ``.``), as qualified URIs.  Metadata only, never contents."""
-    fs, p = _jvm_path(spark, path)
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if not name.startswith(("_", ".")):
-            out.append(st.getPath().toString())
-    return out
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that fit a glob pattern; nothing is read."""
+    fs, p = _jvm_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, read from a new table in the shared folder: worked out once,
+    and safe when executors are lost."""
+    path = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def refuse_overlap(spark: SparkSession, output: str, inputs: list[str]) -> None:

@@ -12,10 +12,14 @@ is the newest emitted value of each group (``latest``).
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weblake import storage
 from weblake.functions import useragent as ua
 from weblake.functions import weblog as wl
 from weblake.functions.text import tokens_of
@@ -33,6 +37,9 @@ ACCESS_LINES_SCHEMA = T.StructType(
 #: Input of one micro-batch, at least one file.
 BATCH_BYTES = 8 << 30
 
+#: Batches after which a counting stream stores all its current values.
+PERIOD = 50
+
 TEXT_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -111,20 +118,37 @@ def quarantined(spark: SparkSession, dst: str) -> DataFrame:
     )
 
 
-def _upsert_log(stream: DataFrame, dst: str, checkpoint: str, available_now: bool, state_partitions: int | None):
+def _upsert_log(stream: DataFrame, keys: list[str], dst: str, checkpoint: str, available_now: bool, state_partitions: int | None):
+    """Writes changed groups to ``dst/changes``, one folder per batch.
+
+    The last batch of every period also stores the newest values of all groups in
+    ``dst/whole``, so that readers never go back further than one period.
+    """
+    values = [c for c in stream.columns if c not in keys]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{dst}/batch={batch_id}")
+        period = batch_id // PERIOD
+        batch.write.mode("overwrite").parquet(f"{dst}/changes/period={period}/batch={batch_id}")
+        if batch_id % PERIOD == PERIOD - 1:
+            # A replayed batch must not read the folder that it replaces.
+            newest = latest(batch.sparkSession, dst, keys, values, before=period)
+            newest.write.mode("overwrite").parquet(f"{dst}/whole/period={period}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, state_partitions)
 
 
-def latest(spark: SparkSession, dst: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Newest emitted values per key of an update-mode job's output."""
-    log = spark.read.parquet(dst)
-    newest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch").alias("_v")
-    )
+def latest(spark: SparkSession, dst: str, keys: list[str], values: list[str], before: int | None = None) -> DataFrame:
+    """Newest emitted values per key of an update-mode job's output: those of the
+    last finished whole table (of a period earlier than ``before``, if given) and
+    the changes since."""
+    numbers = lambda pattern: [int(re.search(r"period=(\d+)", path)[1]) for path in storage.matching(spark, f"{dst}/{pattern}")]
+    whole = max((p for p in numbers("whole/period=*/_SUCCESS") if before is None or p < before), default=-1)
+    changed = [f"{dst}/changes/period={p}" for p in numbers("changes/period=*") if p > whole]
+    parts = [spark.read.parquet(path).select(*keys, *values, F.col("batch").cast("long").alias("batch")) for path in changed]
+    if whole >= 0:
+        parts.append(spark.read.parquet(f"{dst}/whole/period={whole}").select(*keys, *values, F.lit(-1).cast("long").alias("batch")))
+    newest = reduce(DataFrame.unionAll, parts).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
@@ -143,7 +167,7 @@ def word_count_stream(
     counts = stream.select(F.explode(tokens_of(F.col("content"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
-    return _upsert_log(counts, dst, checkpoint, available_now, state_partitions)
+    return _upsert_log(counts, ["word"], dst, checkpoint, available_now, state_partitions)
 
 
 def browser_count_stream(
@@ -161,7 +185,7 @@ def browser_count_stream(
     counts = stream.select(ua.browser(agent).alias("browser")).groupBy("browser").agg(
         F.count(F.lit(1)).alias("count")
     )
-    return _upsert_log(counts, dst, checkpoint, available_now, state_partitions)
+    return _upsert_log(counts, ["browser"], dst, checkpoint, available_now, state_partitions)
 
 
 def status_class(status) -> F.Column:
@@ -201,7 +225,7 @@ def traffic_window_stream(
         .agg(F.count(F.lit(1)).alias("requests"))
         .select(F.col("w.start").alias("seen"), "window_start", "status_class", "requests")
     )
-    return _upsert_log(counts, dst, checkpoint, available_now, state_partitions)
+    return _upsert_log(counts, ["seen", "window_start", "status_class"], dst, checkpoint, available_now, state_partitions)
 
 
 def traffic_windows(spark: SparkSession, dst: str) -> DataFrame:
