@@ -153,6 +153,8 @@ def test_sessions_match_brute_force_across_chunks(spark, chunk):
     want = {k: (a.astimezone(dt.timezone.utc).replace(tzinfo=None), b.astimezone(dt.timezone.utc).replace(tzinfo=None), n)
             for k, (a, b, n) in want.items()}
     assert norm(got) == want
+    numbered = W.sessionize(df, chunk_seconds=chunk).groupBy("client_ip", "user_agent", "session_no").count().collect()
+    assert {tuple(r)[:3]: r["count"] for r in numbered} == {k: v[2] for k, v in want.items()}
 
 
 @pytest.mark.parametrize("chunk", [60, 900])

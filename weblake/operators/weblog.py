@@ -316,6 +316,17 @@ def _micros_between(earlier: Column, later: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def _numbered_chunks(df: DataFrame, visitor: list[str], ts: str, gap_seconds: int, chunk_seconds: int) -> DataFrame:
+    """One row per visitor and chunk: first and last time, hits and session number."""
+    chunks = df.groupBy(*visitor, _chunk(ts, chunk_seconds, gap_seconds).alias("_chunk")).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_hits")
+    )
+    w = Window.partitionBy(*visitor).orderBy("_chunk")
+    pause = _micros_between(F.lag("_last").over(w), F.col("_first"))
+    opens = F.when(pause <= gap_seconds * 1_000_000, 0).otherwise(1)
+    return chunks.withColumn("_opens", opens).withColumn("session_no", F.sum("_opens").over(w))
+
+
 def session_stats(
     parsed: DataFrame, visitor: list[str] = ("client_ip", "user_agent"), gap_seconds: int = 1800,
     chunk_seconds: int = 900,
@@ -325,13 +336,7 @@ def session_stats(
     A request opens a session when it is the visitor's first or comes more than
     ``gap_seconds`` after the one before (exactly the gap stays in).
     """
-    chunks = parsed.groupBy(*visitor, _chunk("ts", chunk_seconds, gap_seconds).alias("_chunk")).agg(
-        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_hits")
-    )
-    w = Window.partitionBy(*visitor).orderBy("_chunk")
-    pause = _micros_between(F.lag("_last").over(w), F.col("_first"))
-    opens = F.when(pause <= gap_seconds * 1_000_000, 0).otherwise(1)
-    numbered = chunks.withColumn("_opens", opens).withColumn("session_no", F.sum("_opens").over(w))
+    numbered = _numbered_chunks(parsed, list(visitor), "ts", gap_seconds, chunk_seconds)
     return numbered.groupBy(*visitor, "session_no").agg(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),
@@ -344,6 +349,19 @@ def _visitor_key(cols: list[str]) -> Column:
     return F.concat_ws("\u0000", *parts)
 
 
+def sessionize(
+    df: DataFrame, visitor: list[str] = ("client_ip", "user_agent"), ts: str = "ts", gap_seconds: int = 1800,
+    chunk_seconds: int = 900,
+) -> DataFrame:
+    """Adds ``session_no``, the number that ``session_stats`` gives a row's session.
+
+    ``df`` is read twice; store it first when it is costly to work out.
+    """
+    rows = df.select("*", _visitor_key(list(visitor)).alias("_vk"), _chunk(ts, chunk_seconds, gap_seconds).alias("_chunk"))
+    numbers = _numbered_chunks(rows.select("_vk", ts), ["_vk"], ts, gap_seconds, chunk_seconds)
+    return rows.join(numbers.select("_vk", "_chunk", "session_no"), ["_vk", "_chunk"]).select(*df.columns, "session_no")
+
+
 def dwell_time(
     parsed: DataFrame,
     visitor: list[str] = ("client_ip", "user_agent"),
