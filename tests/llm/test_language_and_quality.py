@@ -43,6 +43,12 @@ def test_statistics_match_brute_force(spark, sf0001):
     assert sum(r.kept for r in fine) > 0.9 * len(fine)
 
 
+def test_perplexity_rejects_junk_that_passes_the_other_rules(spark, sf01):
+    got = quality_rules.documents_by_rules(spark, sf01).where("NOT base_failed").select("doc_id", "kept")
+    kept = dict(got.join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[0] < 0.25 and kept[1] > 0.97
+
+
 def test_smoothed_probabilities_add_up_and_both_stores_agree(spark):
     docs = spark.createDataFrame([("en", "the cat sat on the mat, the end 42"), ("en", "then the man ran"), ("de", "äöü ß")], "lang string, text string")
     counts = char_model.gram_counts(docs)
