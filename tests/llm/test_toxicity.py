@@ -39,9 +39,19 @@ def test_windows_cover_every_word_and_odd_texts(spark, sf01):
     calm = next(t.split() for t, y in zip(texts, toxic) if not y and len(t) > 4000)
     for n in (0, 30, 63, 64, 100, 500):
         assert model.score([" ".join([*calm[:n], "idiot", *calm[n:]])])[0] > 0.5, n
+    for gap in "_-.":
+        for n in (0, 20, 100, 500):
+            assert model.score([gap.join([*calm[:n], "idiot", *calm[n:]])])[0] > 0.5 > model.score([gap.join(calm)])[0], (gap, n)
     rows = [(1, None, 2), (2, "", 2), (3, "of the idiot", 2), (3, "of the idiot", 2), (None, "of the " * 70_000, 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
     assert sorted(str(r.doc_id) for r in T.score_toxicity(docs, model).where("score >= 0.5").collect()) == ["3", "3"]
     assert T.without_toxic(docs, model).count() == 3 and T.without_toxic(docs, model).columns == docs.columns
     assert T.score_toxicity(docs.limit(0), model).count() == 0
     assert T.train_model([], np.zeros(0)).score(["x", ""]).max() < 0.5
+
+
+def test_pieces_of_long_words_cover_every_character():
+    for n in (0, 1, 64, 65, 96, 97, 1000):
+        word = "".join(chr(0x4E00 + i) for i in range(n))
+        pieces = T.split_words(f"a {word} b")[1:-1]
+        assert all(len(p) <= T.PIECE for p in pieces) and all(any(word[i : i + T.GRAM] in p for p in pieces) for i in range(n)), n

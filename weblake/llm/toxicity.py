@@ -4,13 +4,15 @@ The network reads a window of words in both directions with gated recurrent
 units and pools the states by attention.  A word enters as what is known of the
 word itself and of the character n-grams in it: how much likelier each is in toxic
 text than in clean text, by the labelled documents.  Windows overlap by half and
-cover every word of a text; the text's score is that of its worst window.
+cover every word of a text; the text's score is that of its worst window.  Long
+runs without white space, as in Chinese or Japanese, are read in pieces.
 
 Training runs in numpy on a bounded sample of labelled documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -32,6 +34,9 @@ SAMPLE = 3000
 SAMPLE_CHARS = 20_000
 BUCKETS = 1 << 18
 GRAM = 5
+#: Characters of a word at most; longer ones are cut at joints, and what is still longer into pieces that overlap by half.
+PIECE = 64
+_JOINTS = re.compile(r"[-_.,;:|/\\。、，；：]+")
 _PUNCTUATION = ".,;:!?\"'()[]{}|*#$%&<>-_/\\"
 
 
@@ -39,9 +44,21 @@ def clean_word(word: str) -> str:
     return word.lower().strip(_PUNCTUATION)
 
 
+def split_words(text: str) -> list[str]:
+    """The words between white space; long ones are cut at joints and then into overlapping pieces, so that every letter is read."""
+    words = text.split()
+    if max(map(len, words), default=0) <= PIECE:
+        return words
+    half, out = PIECE // 2, []
+    for word in words:
+        for part in filter(None, _JOINTS.split(word)) if len(word) > PIECE else [word]:
+            out += [part[a : a + PIECE] for a in range(0, max(1, len(part) - half), half)] if len(part) > PIECE else [part]
+    return out
+
+
 def char_grams(word: str) -> list[int]:
     """Buckets of the character n-grams of a word with its edges marked; the same in every process."""
-    marked = f"^{word[:64]}$"
+    marked = f"^{word}$"
     return [crc32(marked[i : i + GRAM].encode("utf-8", "surrogatepass")) % BUCKETS for i in range(max(1, len(marked) - GRAM + 1))]
 
 
@@ -87,7 +104,7 @@ class WordInputs(dict):
         chars = np.zeros((2, BUCKETS))
         grams: dict[str, list[int]] = {}
         for text, label in zip(texts, toxic.astype(int).tolist()):
-            cleaned = [clean_word(w) for w in text.split()]
+            cleaned = [clean_word(w) for w in split_words(text)]
             if label:
                 places = [hash(x) for x in zip(["", *cleaned], cleaned, [*cleaned[1:], ""])]
                 own = {w for w, p in zip(cleaned, places) if p not in seen} - {""}
@@ -239,7 +256,7 @@ def text_windows(texts: list[str], inputs: WordInputs) -> tuple[np.ndarray, np.n
     inputs.make_room()
     places, starts, ends, owner, at = [], [], [], [], 0
     for i, text in enumerate(texts):
-        words = text.split()
+        words = split_words(text)
         places += map(inputs.__getitem__, words)
         for a in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
             starts.append(at + a)
@@ -257,11 +274,12 @@ class ToxicityModel:
         self.inputs, self.network = inputs, network
 
     def score(self, texts: list[str]) -> np.ndarray:
-        """Score of the worst window of each text."""
+        """Score of the worst window of each text; 0 without words."""
         x, live, owner = text_windows(texts, self.inputs)
         out = np.zeros(len(texts))
         for a in range(0, len(owner), 1024):
-            np.maximum.at(out, owner[a : a + 1024], self.network.score(x[:, a : a + 1024], live[:, a : a + 1024]))
+            on = live[:, a : a + 1024]
+            np.maximum.at(out, owner[a : a + 1024], self.network.score(x[:, a : a + 1024], on) * on[0])
         return out
 
 
@@ -302,9 +320,8 @@ def _model_in_worker(shared: Broadcast) -> ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` of every row, from 0 to 1.
 
-    A null or empty text gets the score of a window without words.  Repeated rows
-    give repeated results; columns other than ``doc_id`` and ``text`` are left
-    aside.
+    A null or empty text scores 0.  Repeated rows give repeated results; columns
+    other than ``doc_id`` and ``text`` are left aside.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
