@@ -104,6 +104,14 @@ def test_mixed_and_odd_texts(spark, sf001, models):
     assert language_mix.identify_languages(docs.limit(0), *models).count() == 0
 
 
+def test_a_related_language_does_not_hide_a_short_passage():
+    words = np.zeros((1000, 3), np.float32)
+    words[:, 1] = np.where(np.arange(1000) % 2, 0.3, -0.31)  # close to the main language: small gains on many words
+    words[:, 2] = np.where(np.arange(1000) < 10, 12, -10)  # the passage
+    share = language_mix.mixtures(words, np.array([0]), 4.0)[0]
+    assert share[0] > 0.9 and share[1] == 0 and 0.005 < share[2] < 0.02
+
+
 def test_an_empty_corpus_has_no_models(spark):
     none = spark.createDataFrame([], "doc_id long, lang string, text string")
     assert quality_rules.judge_by_rules(none).count() == 0

@@ -96,14 +96,14 @@ def mixtures(words: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
     likely, top = np.exp(words - top), top[:, 0].astype(np.float64)
     now = words[np.arange(len(words)), total.argmax(axis=1)[doc]].astype(np.float64)
     cost = penalty * np.log1p(np.diff(np.append(first, len(words))))
-    open_ = np.arange(n_docs)
-    for _ in range(n_langs - 1):
+    open_, failed = np.arange(n_docs), np.zeros((n_docs, n_langs), bool)
+    while True:
         # A language can add no more than what its better words gain.
         inside = np.isin(doc, open_) if len(open_) < n_docs else np.ones(len(doc), bool)
         at = np.flatnonzero(inside)
         edges = np.searchsorted(doc[at], open_)
         gain = np.add.reduceat(np.maximum(words[at] - now[at, None], 0), edges, axis=0)
-        gain[share[open_] > 0] = 0
+        gain[(share[open_] > 0) | failed[open_]] = 0
         more = gain.max(axis=1) > cost[open_]
         if not more.any():
             break
@@ -122,9 +122,9 @@ def mixtures(words: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray
         better = np.add.reduceat(fitted - now[at], edges) > cost[open_]
         share[open_[better]] = trial[better]
         now[at] = np.where(better[own], fitted, now[at])
-        open_ = open_[better]
-        if not len(open_):
-            break
+        # Where a language adds too little, the next one has its turn; a new mixture opens the choice again.
+        failed[open_[better]] = False
+        failed[open_[~better], new[~better]] = True
     return share
 
 
