@@ -56,3 +56,8 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(DATA_ROOT, "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(DATA_ROOT, "sf0.1")

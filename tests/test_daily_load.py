@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from weblake.operators.pipeline import run_log_pipeline
 from weblake.plans.cells import padded_key
 from weblake.sources import text
@@ -40,6 +43,41 @@ def test_loads_add_up_and_a_rerun_replaces_its_own_lines_only(spark, tmp_path):
     assert load([("f", 1, "broken", DAY)]) == (2, 1, [1, 1])
 
 
+class Stopped(Exception):
+    """Stands for a driver that dies."""
+
+
+@pytest.mark.parametrize("writes", range(1, 7))
+def test_a_load_stopped_after_any_write_and_run_again(spark, tmp_path, monkeypatch, writes):
+    url = f"jdbc:derby:memory:stop_{uuid.uuid4().hex[:8]};create=true"
+    ranges = spark.createDataFrame([], RANGES)
+
+    def load(rows):
+        return run_log_pipeline(spark, spark.createDataFrame(rows, LINES), ranges, str(tmp_path / "out"), url, "report")
+
+    load([("f", i, line(DAY), DAY) for i in range(5)])
+    changed = [("f", i, line(DAY), DAY) for i in range(3)] + [("f", 9, line(DAY + dt.timedelta(days=1)), DAY)]
+    done = []
+    with monkeypatch.context() as patch:
+        for name in ("parquet", "jdbc"):
+            write = getattr(DataFrameWriter, name)
+
+            def stopping(self, *args, write=write, **options):
+                write(self, *args, **options)
+                done.append(1)
+                if len(done) == writes:
+                    raise Stopped
+
+            patch.setattr(DataFrameWriter, name, stopping)
+        with pytest.raises(Stopped):
+            load(changed)
+    result = load(changed)
+    want = {DAY.date(): 3, DAY.date() + dt.timedelta(days=1): 1}
+    assert result.clean.count() == 4
+    assert {r.day: r.requests for r in result.report.collect()} == want
+    assert {r[0]: r[1] for r in spark.read.jdbc(url, "report").groupBy("day").sum("requests").collect()} == want
+
+
 def test_a_first_load_without_good_lines(spark, tmp_path):
     lines = spark.createDataFrame([("f", 1, "", DAY)], LINES)
     result = run_log_pipeline(spark, lines, spark.createDataFrame([], RANGES), str(tmp_path / "out"))

@@ -16,6 +16,7 @@ MODULES = [
     "weblake.plans.warehouse",
     "weblake.plans.cells",
     "weblake.plans.recommend",
+    "weblake.plans.behaviour",
     "weblake.plans.reports",
 ]
 

@@ -7,6 +7,8 @@ URL is combined before it crosses the network.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -283,6 +285,30 @@ def approx_request_time_quantiles(parsed: DataFrame, accuracy: int = 10_000) ->
     )
 
 
+def traffic_cube(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Requests, visitors and bytes for every combination of day, place and browser,
+    for all subtotals over one or two of them, and in total.
+
+    ``by_day``, ``by_place`` and ``by_browser`` tell what a row is split by; the other
+    columns are NULL.  Requests are first counted per day, browser and address, so
+    that only these counts are looked up and repeated for each kind of subtotal.
+    Addresses stay apart until they have been counted as visitors, which also spreads
+    the grand total over all tasks.
+    """
+    requests = parsed.select(wl.local_day(F.col("ts")).alias("day"), ua.browser(F.col("user_agent")).alias("browser"), "client_ip", "bytes_sent")
+    per_address = requests.groupBy("day", "browser", "client_ip").agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes_sent").alias("bytes"))
+    placed = with_location(per_address, ranges, "client_ip", ("country", "province"))
+    placed = placed.select("day", F.struct("country", "province").alias("place"), "browser", "client_ip", "requests", "bytes")
+    splits = ["day", "place", "browser"]
+    kinds = [[*kind, "client_ip"] for size in range(len(splits) + 1) for kind in combinations(splits, size)]
+    flags = [(F.grouping(c) == 0).alias(f"by_{c}") for c in splits]
+    visitors = placed.groupingSets(kinds, *splits, "client_ip").agg(*flags, F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+    totals = visitors.groupBy(*(f"by_{c}" for c in splits), *splits).agg(
+        F.sum("requests").alias("requests"), F.count("client_ip").alias("visitors"), F.sum("bytes").alias("bytes")
+    )
+    return totals.select("by_day", "by_place", "by_browser", "day", "place.country", "place.province", "browser", "requests", "visitors", "bytes")
+
+
 def top_urls_per_day(parsed: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most requested paths per day.  The rank filter lets Spark
     keep a partial top-k per task before the shuffle (window group limit)."""

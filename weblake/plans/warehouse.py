@@ -16,7 +16,8 @@ from weblake import storage
 from weblake.plans.common import read_table, table_path
 from weblake.sources import files
 from weblake.sources import tables as tb
-from weblake.sources.delimited import read_delimited
+from weblake.sources.delimited import parse_schema, read_delimited
+from weblake.sources.keyed import create_keyed_table, read_keyed_table, upsert
 
 # Columns of the staged member exports.
 STAGED_SCHEMA = "id bigint, name string, age int, gender string, dept_id int, hire_date date"
@@ -89,6 +90,17 @@ SELECT id, name, 'M' AS gender FROM members WHERE gender = 'M'
 UNION ALL
 SELECT id, name, 'F' AS gender FROM staged WHERE id IS NOT NULL AND gender = 'F'
 """
+LOAD_DATA_OVERWRITE_SQL = LOAD_DATA_SQL + """
+UNION ALL SELECT id, name, age, gender, dept_id, hire_date, 'b2' AS batch FROM members
+"""
+DELIMITED_TABLE_SQL = "SELECT id, name, age FROM members"
+MEMBER_STAGING_MERGE_SQL = STAGED_ROWS_CTE + """
+, newest AS (SELECT * FROM staged WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY encode(file_name) DESC, line_no DESC) = 1)
+SELECT id, name, age, gender, dept_id, hire_date, true AS staged FROM newest
+UNION ALL
+SELECT id, name, age, gender, dept_id, hire_date, false FROM members WHERE id NOT IN (SELECT id FROM newest)
+"""
 DIRECTORY_EXPORT_SQL = r"""
 SELECT CAST(id AS VARCHAR) || ',' || coalesce(name, '\N') || ',' || CAST(age AS VARCHAR) AS line
 FROM members WHERE age BETWEEN 18 AND 65
@@ -129,6 +141,65 @@ def load_folder_into_stage(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
+def reload_stage_partition(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Table ``member_stage`` holds all members in each of the partitions 'b1' and
+    'b2'; a folder of member export files takes the place of 'b1'.  The files stay in
+    place, and so does 'b2'.  Returns the table."""
+    db = tb.fresh_database(spark, "reload")
+    table = f"{db}.member_stage"
+    tb.create_partitioned_table(spark, table, STAGED_SCHEMA, "batch string")
+    columns = [f.name for f in parse_schema(spark, STAGED_SCHEMA)]
+    batches = F.explode(F.array(F.lit("b1"), F.lit("b2"))).alias("batch")
+    _members(spark, data_dir).select(*columns, batches).write.insertInto(table)
+    tb.load_folder(spark, table, folder, STAGED_SCHEMA, {"batch": "b1"}, overwrite=True)
+    return spark.table(table)
+
+
+def load_members(spark: SparkSession, table: str, lines: DataFrame, quarantine: str) -> None:
+    """Bring a keyed member table up to date with lines of member exports.
+
+    Of the lines with one id the last counts, by file name and then line number.  Its
+    values take the place of the member's row, NULLs included, or make a new row.
+    Lines without a readable id go to the folder ``quarantine``, which holds those of
+    one load.  Loading the same lines again changes nothing.
+    """
+    rows = read_delimited(lines, STAGED_SCHEMA, ",", keep=["file_name", "line_no", "line"])
+    rows.where("id IS NULL").select("file_name", "line_no", "line").write.mode("overwrite").parquet(quarantine)
+    values = [F.col(f.name) for f in parse_schema(spark, STAGED_SCHEMA) if f.name != "id"]
+    newest = rows.where("id IS NOT NULL").groupBy("id").agg(F.max_by(F.struct(*values), F.struct("file_name", "line_no")).alias("v"))
+    upsert(spark, table, newest.select("id", "v.*", F.lit(True).alias("staged")), "id")
+
+
+def member_staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table roster first holds all members; the staged export lines are merged into it."""
+    db = tb.fresh_database(spark, "merge")
+    table = f"{db}.roster"
+    create_keyed_table(spark, table, f"{STAGED_SCHEMA}, staged boolean", parts=16)
+    columns = [f.name for f in parse_schema(spark, STAGED_SCHEMA)]
+    upsert(spark, table, _members(spark, data_dir).select(*columns, F.lit(False).alias("staged")), "id")
+    load_members(spark, table, read_table(spark, data_dir, "staged_lines"), storage.new_work_dir(spark, "merge-quarantine"))
+    return read_keyed_table(spark, table)
+
+
+def partitioned_line_table(spark: SparkSession, folder: str) -> str:
+    """Declare an external table over raw log files that lie in one folder a day; returns its name."""
+    table = f"{tb.fresh_database(spark, 'days')}.access_log"
+    tb.declare_line_folders(spark, table, folder, "day date")
+    return table
+
+
+def delimited_table(spark: SparkSession, data_dir: str, sep: str = ",") -> DataFrame:
+    """Managed table member_text, stored as delimited text, filled from members and read back.
+
+    A session without Hive support uses one on the same context, as for RCFile.
+    """
+    hive = tb.hive_session(spark)
+    table = f"{tb.fresh_database(hive, 'delimited')}.member_text"
+    tb.create_text_table(hive, table, "id bigint, name string, age int", sep)
+    _members(hive, data_dir).select("id", "name", "age").write.insertInto(table)
+    return hive.table(table)
+
+
 def directory_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members aged 18 to 65 written as ``id,name,age`` lines (``\\N`` for
     NULL) into a folder, replacing it; returns the lines read back."""

@@ -10,12 +10,13 @@ tables; tests compare the jobs against them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblake import storage
 from weblake.functions import weblog as wl
 from weblake.operators import weblog as W
+from weblake.operators.timeline import busiest_span
 from weblake.plans.common import read_spread, read_table, table_path
 from weblake.sources import text as text_io
 
@@ -176,6 +177,18 @@ SELECT day, CAST(rank AS INTEGER) AS rank, url_path, requests FROM (
 ) WHERE rank <= 10
 """
 
+RULE_ROUTED_SINK_SQL = PARSED_LOG_SQL + """
+SELECT CASE WHEN status BETWEEN 100 AND 599 THEN status // 100 ELSE 0 END AS shard, log_file, line_no, status FROM parsed
+"""
+
+CLIENT_BURSTS_SQL = PARSED_LOG_SQL + """
+, w AS (
+  SELECT client_ip, ts, count(*) OVER (PARTITION BY client_ip ORDER BY epoch_us(ts) RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING) AS held
+  FROM parsed WHERE client_ip IS NOT NULL
+)
+SELECT client_ip, count(*) AS requests, max(held) AS peak, arg_min(ts, (-held, ts)) AS peak_start FROM w GROUP BY client_ip
+"""
+
 SESSION_STATS_SQL = PARSED_LOG_SQL + """
 , g AS (
   SELECT client_ip, user_agent, ts,
@@ -218,6 +231,16 @@ FROM n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_from AND r.ip_to
 GROUP BY 1, 2, 3
 """
 
+TRAFFIC_CUBE_SQL = PARSED_LOG_SQL + f"""
+, n AS (SELECT *, {IP_NUMBER_SQL.format(ip='client_ip')} AS ipn FROM parsed),
+t AS (SELECT {_DAY_SQL} AS day, r.country, r.province, {BROWSER_CASE_SQL.format(a='user_agent')} AS browser, client_ip, bytes_sent
+      FROM n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_from AND r.ip_to)
+SELECT grouping(day) = 0 AS by_day, grouping(country) = 0 AS by_place, grouping(browser) = 0 AS by_browser, day, country, province, browser,
+  count(*) AS requests, count(DISTINCT client_ip) AS visitors, CAST(sum(bytes_sent) AS BIGINT) AS bytes
+FROM t GROUP BY GROUPING SETS ((), (day), (country, province), (browser), (day, country, province), (day, browser),
+  (country, province, browser), (day, country, province, browser))
+"""
+
 USER_AGENT_ENRICH_SQL = PARSED_LOG_SQL + r"""
 SELECT log_file, line_no, user_agent,
   """ + BROWSER_CASE_SQL.format(a="user_agent") + r""" AS browser,
@@ -373,6 +396,32 @@ def routed_sink(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     return back.select(F.col("shard").cast("int").alias("shard"), "log_file", "line_no", "client_ip")
 
 
+def rule_routed_sink(spark: SparkSession, data_dir: str, n: int = 6, rule: Column | None = None) -> DataFrame:
+    """Parsed rows written into ``n`` shard folders that a rule over their columns
+    names, by default the hundreds digit of the status (0 where it is not 1 to 5),
+    and read back with the shard of each row."""
+    from weblake.sources import files
+
+    hundreds = F.floor(F.col("status") / 100)
+    rule = F.when(hundreds.between(1, 5), hundreds).otherwise(0) if rule is None else rule
+    out = storage.new_work_dir(spark, "rule_shards")
+    files.write_shards(_parsed(spark, data_dir).select("log_file", "line_no", "status"), out, n, rule)
+    return spark.read.parquet(out).select(F.col("shard").cast("int").alias("shard"), "log_file", "line_no", "status")
+
+
+def traffic_cube(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Traffic totals and subtotals by day, place and browser for the dashboards,
+    written to ``out`` in the place of what was there."""
+    out = out or storage.new_work_dir(spark, "traffic_cube")
+    W.traffic_cube(_parsed(spark, data_dir), read_table(spark, data_dir, "ip_ranges")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def client_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest 60 seconds of every client address."""
+    return busiest_span(_parsed(spark, data_dir).select("client_ip", "ts"), "client_ip", "ts", 60)
+
+
 def log_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily log load: clean, parse, enrich, store by day, quarantine the
     rejects and publish per-day browser counts (files and a database table).

@@ -109,6 +109,44 @@ def load_folder(
     spark.sql(f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {table} PARTITION ({spec}) SELECT {cols} FROM {view}")
 
 
+def declare_line_folders(spark: SparkSession, table: str, folder: str, partition: str) -> None:
+    """Declare an external table over text files that lie in one folder for each value
+    of ``partition`` (``name type``, folders ``name=value``), and add all folders there are.
+
+    Column ``line`` holds a line up to its line feed, unchanged.  The table owns no
+    files: dropping it keeps them.  A filter on the partition column reads only the
+    folders it names.
+    """
+    name = partition.split()[0]
+    spark.sql(f"CREATE TABLE {table} (line STRING, {partition}) USING text OPTIONS (lineSep '\\n') PARTITIONED BY ({name}) LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
+def add_folder(spark: SparkSession, table: str, partition: dict[str, str], folder: str | None = None) -> None:
+    """Add a folder that has arrived as one partition, by default the one named after it
+    under the table's folder.  Other folders are not listed; adding one again changes nothing."""
+    spec = ", ".join(f"{k} = '{v}'" for k, v in partition.items())
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})" + (f" LOCATION '{folder}'" if folder else ""))
+
+
+def create_text_table(spark: SparkSession, table: str, columns: str, sep: str = ",") -> None:
+    """A managed table whose files are delimited text: one row a line, ``\\N`` for NULL.
+
+    A backslash goes before separators and backslashes inside values, and line ends
+    there are written as ``\\n`` and ``\\r``, so that every value comes back as it was.
+    The session needs Hive support (see ``hive_session``).
+    """
+    if len(sep.encode()) != 1 or sep in "\\\r\n":
+        raise ValueError("the separator must be one ASCII character other than a backslash or line end")
+    quoted = sep.replace("'", "\\'")
+    spark.sql(
+        f"""CREATE TABLE {table} ({columns})
+        ROW FORMAT SERDE 'org.apache.hadoop.hive.serde2.lazy.LazySimpleSerDe'
+        WITH SERDEPROPERTIES ('field.delim' = '{quoted}', 'escape.delim' = '\\\\', 'serialization.escape.crlf' = 'true')
+        STORED AS TEXTFILE"""
+    )
+
+
 def bucket_of_file(file_name_col) -> F.Column:
     """Bucket number encoded in a bucketed table's file name (``_00003.c000``)."""
     return F.regexp_extract(file_name_col, r"_(\d+)(?:\.c\d+)?\.[^_]*\z", 1).try_cast("int")

@@ -34,6 +34,8 @@ ACCESS_LINES_SCHEMA = T.StructType(
     ]
 )
 
+ACTION_COLUMNS = "action_id BIGINT, user_id BIGINT, item_id BIGINT, action STRING, action_ts TIMESTAMP, platform STRING, search_term STRING"
+
 #: Input of one micro-batch, at least one file.
 BATCH_BYTES = 8 << 30
 
@@ -118,6 +120,48 @@ def quarantined(spark: SparkSession, dst: str) -> DataFrame:
     )
 
 
+def declare_landed_actions(spark: SparkSession, table: str, path: str, buckets: int = 64) -> None:
+    """The table that ``ingest_actions`` lands in, hashed by event id into ``buckets``, with
+    one partition for each batch.  Declaring it over a path that holds rows finds them again."""
+    storage.make_dirs(spark, path)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({ACTION_COLUMNS}, batch BIGINT) USING parquet PARTITIONED BY (batch) "
+        f"CLUSTERED BY (action_id) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
+def ingest_actions(
+    spark: SparkSession, src: str, table: str, checkpoint: str, bytes_per_batch: int = BATCH_BYTES, available_now: bool = True
+):
+    """Land each user action once, however often and however late it is delivered again.
+
+    A batch is compared with the ids of all earlier batches in the landed table, so
+    the stream keeps no state and needs no limit in time.  The table is stored in
+    buckets by id: only the batch is shuffled, and of the table only ids are read.  A
+    replayed batch is compared with the same batches again and replaces its own rows.
+    """
+    buckets = int(spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Num Buckets'").first()["data_type"])
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        session.catalog.refreshTable(table)
+        once = batch.repartition(buckets, "action_id").dropDuplicates(["action_id"])
+        earlier = session.table(table).where(F.col("batch") < batch_id).select("action_id")
+        new = once.join(earlier, "action_id", "left_anti").select(*batch.columns, F.lit(batch_id).cast("long").alias("batch"))
+        new.write.insertInto(table, overwrite=True)
+
+    stream = arriving(spark, src, T._parse_datatype_string(ACTION_COLUMNS), bytes_per_batch)
+    return _run(stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), available_now)
+
+
+def landed_actions(spark: SparkSession, table: str) -> DataFrame:
+    """The landed events, each once."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table).drop("batch")
+
+
 def _upsert_log(stream: DataFrame, keys: list[str], dst: str, checkpoint: str, available_now: bool, state_partitions: int | None):
     """Writes changed groups to ``dst/changes``, one folder per batch.
 
