@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pytest
 
 from weblake.llm.pieces import default_model, read_pieces, words_of
@@ -62,6 +61,8 @@ def test_documents_keep_nulls_repeats_and_ignore_other_columns(spark, pieces):
     rows = [(1, "one two", 5), (1, "one two", 5), (None, "x  y", 6), (3, None, 7), (4, "", 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
     encoded = encode_documents(docs, pieces)
+    both = encode_documents(docs, pieces, decode=True)
+    assert both.where("unchanged").drop("unchanged").exceptAll(encoded).isEmpty() and both.where("unchanged").count() == 5
     assert sorted(map(str, decode_documents(encoded, pieces).collect())) == sorted(map(str, docs.select("doc_id", "text").collect()))
     counted = sorted((str(r.doc_id), r.n_tokens) for r in count_tokens(docs, pieces).collect())
     assert counted == sorted((str(r.doc_id), r.n_tokens) for r in encoded.collect())
@@ -72,4 +73,4 @@ def test_real_documents_round_trip(spark, sf0001, pieces):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     back = decode_documents(encode_documents(docs, pieces), pieces).withColumnRenamed("text", "back")
     assert docs.join(back, "doc_id").where("NOT text <=> back").count() == 0
-    assert np.isclose(docs.count(), back.count())
+    assert docs.count() == back.count() == encode_documents(docs, pieces, decode=True).where("unchanged").count()

@@ -208,7 +208,8 @@ def prefix_tree(conversations: DataFrame) -> DataFrame:
     own = [(F.col("n_leaves") + (F.col("n_children") == 0).cast("long")).alias("n_leaves"), (F.col("saved_tokens") + (F.col("n_convs") - 1) * F.col("size")).alias("saved_tokens")]
     edges = stored(edges.drop("more"), "edges")
     totals = edges.select(F.explode("above").alias("path"), *own).groupBy("path").agg(sums["n_leaves"], sums["saved_tokens"])
-    edges = edges.drop("n_leaves", "saved_tokens").join(totals, "path").withColumn("parent_conv_id", F.lit(None).cast("long"))
+    # Stored, it has a known size: Spark sends it to all tasks while it is small.
+    edges = stored(edges.drop("n_leaves", "saved_tokens").join(totals, "path").withColumn("parent_conv_id", F.lit(None).cast("long")), "merged-edges")
 
     whole = nodes.where("above IS NULL").unionByName(edges.select(*nodes.columns))
     parents = edges.select(F.col("path").alias("parent"), F.col("conv_id").alias("up"))

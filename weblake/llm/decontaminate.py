@@ -7,6 +7,11 @@ differ, but must be used alike: where the item repeats a value, so must the text
 however far apart.  A document holds an item if enough of the item's windows are
 found in it.
 
+Where a language writes all nouns with a capital, these look like names.  A copy of an
+item may therefore have one other name for every four of its words that were found:
+a question asked again with other people and places passes, a sentence of the same
+build about something else does not.
+
 An item of up to eight words is one window, which is also looked up word for word.
 Windows of mostly placeholders say too little as templates and are only looked up
 word for word.
@@ -27,6 +32,10 @@ WINDOW = 8
 LEAST_WORDS = 4
 #: Share of an item's windows that a document has to hold.
 SHARE = 0.5
+#: Words found of an item for each name that may be another one.
+WORDS_PER_NAME = 4
+#: Words of the shortest item for which a document is dropped; shorter ones stand in too many clean texts.
+LEAST_ITEM = 8
 #: A benchmark of up to so many windows (about 50 MB) is sent to every task; a larger one is joined by shuffling.
 SENT_WINDOWS = 400_000
 
@@ -81,7 +90,7 @@ def _short_windows(words: list[Column]) -> list[Column]:
     as_template = words[-1].isNotNull() & F.size(slots).between(1, n - LEAST_WORDS)
     return [
         F.when(words[-1].isNotNull(), form(F.xxhash64(*map(_value, words)), F.lit(None).cast("array<bigint>"))),
-        F.when(as_template, form(_template_hash(words, slots), F.transform(slots, _value))),
+        F.when(as_template, form(_template_hash(words, slots), slots)),
     ]
 
 
@@ -90,7 +99,7 @@ def windows(rows: DataFrame, key: str, short: Collection[int] = ()) -> DataFrame
 
     Columns: ``key``; ``row``, a hash of the text; ``words``, their number in the
     text; ``place`` and ``size`` of the window; its hash ``window``; ``values``
-    behind its slots, null without any; ``literal``, true for one of mostly slots,
+    behind its slots with their kinds, null without any; ``literal``, true for one of mostly slots,
     which is hashed with its values; ``name_first`` and ``name_last``, whether a
     template of full size has a name at that edge.
     """
@@ -109,7 +118,7 @@ def windows(rows: DataFrame, key: str, short: Collection[int] = ()) -> DataFrame
         *place, *names,
         F.lit(WINDOW).alias("size"),
         F.when(slots.isNull(), F.xxhash64(*words)).when(templated, _template_hash(words, slots)).otherwise(F.xxhash64(*map(_value, words))).alias("window"),
-        F.when(slots.isNull(), None).when(templated, F.transform(slots, _value)).otherwise(F.array(*map(_value, words))).alias("values"),
+        F.when(slots.isNull(), None).when(templated, slots).otherwise(F.array(*words)).alias("values"),
         (slots.isNotNull() & F.coalesce(~templated, F.lit(False))).alias("literal"),
         (F.coalesce(_kind(words[0]) == 3, F.lit(False)) & F.coalesce(templated, F.lit(False))).alias("name_first"),
         (F.coalesce(_kind(words[-1]) == 3, F.lit(False)) & F.coalesce(templated, F.lit(False))).alias("name_last"),
@@ -168,15 +177,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     if n <= SENT_WINDOWS:
         items = F.broadcast(items)
     texts = windows(docs, "doc_id", short).select("doc_id", "row", "place", "window", F.col("values").alias("found"))
+    zipped = F.filter(F.arrays_zip("values", "found"), lambda p: p["values"].isNotNull())
+    pairs = F.transform(zipped, lambda p: F.struct(_value(p["values"]).alias("values"), _value(p["found"]).alias("found")))
+    renamed = F.filter(zipped, lambda p: (_kind(p["values"]) == 3) & (_value(p["values"]) != _value(p["found"])))
     # Windows at one distance from the item's belong to one copy of it; a name of more words shifts the rest.
     copies = (
         texts.join(items, "window")
         .groupBy("doc_id", *key, "row", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(
             F.collect_set(F.struct("item_place", "literal")).alias("places"),
-            F.array_distinct(F.flatten(F.collect_set(F.filter(F.arrays_zip("values", "found"), lambda p: p["values"].isNotNull())))).alias("pairs"),
+            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
+            F.size(F.array_distinct(F.flatten(F.collect_set(F.transform(renamed, lambda p: p["values"]))))).alias("renamed"),
         )
-        .where(_agree(F.col("pairs")))
+        .where(_agree(F.col("pairs")) & (F.col("renamed") * WORDS_PER_NAME <= F.size("places") + WINDOW - 1))
     )
     part = F.struct(F.size("places").alias("n"), "shift", "places", "pairs")
     found = copies.groupBy("doc_id", *key).agg(_used_alike(F.collect_list(part)).alias("places")).join(sizes, key)
@@ -188,10 +201,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     )
 
 
-def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    found = find_items(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+def without_items(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_ITEM) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item of at least ``least_words`` words, with all their columns."""
+    long_enough = benchmark.where(F.size(template_words(F.col("text"))) >= least_words)
+    found = find_items(docs, long_enough).select("doc_id").distinct()
+    return docs.alias("d").join(found.alias("f"), F.expr("d.doc_id <=> f.doc_id"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,8 +218,8 @@ def _listed(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy("doc_id", "row").agg(F.collect_list(F.struct(*columns)).alias("runs"))
 
 
-def with_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with an array ``runs`` of the repeated strings in each text: place of the first and number of neighbouring ones; null where there are none."""
+def with_repeats(docs: DataFrame, name: str = "runs") -> DataFrame:
+    """``docs`` with an array ``name`` of the repeated strings in each text: place of the first and number of neighbouring ones; null where there are none."""
     names = [F.col(f"d.`{c}`") for c in docs.columns]
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("d"), F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"), F.hash("text").alias("row"))
     texts = keyed.select("doc_id", "row", F.col("d.text").alias("text"))
@@ -229,7 +229,7 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     strings = _met(cells.where("NOT repeat").mapInArrow(_strings, _RUN))
     repeats = [x.where("repeat").select("doc_id", "row", "start", "n") for x in (runs, cells, strings)]
     repeats = _listed(repeats[0].unionAll(repeats[1]).unionAll(repeats[2]), "start", "n")
-    return keyed.join(repeats, ["doc_id", "row"], "left").select(*names, "runs")
+    return keyed.join(repeats, ["doc_id", "row"], "left").select(*names, F.col("runs").alias(name))
 
 
 def _covered(size: int, runs: pa.Scalar) -> np.ndarray:
@@ -270,20 +270,21 @@ def repeat_report(docs: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; a character that a cut goes through is removed whole."""
+    names = docs.columns
+    marks = "runs" + "_" * max(map(len, names))  # longer than any other name
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             texts = []
-            for text, runs in zip(batch.column("text"), batch.column("runs")):
+            for text, runs in zip(batch.column("text"), batch.column(marks)):
                 if runs.is_valid:
                     body = np.frombuffer(text.as_py().encode(), np.uint8)
                     texts.append(body[~_covered(len(body), runs)].tobytes().decode("utf-8", "ignore"))
                 else:
                     texts.append(text.as_py())
-            columns = [pa.array(texts, pa.string()) if k == "text" else c for k, c in zip(batch.schema.names, batch.columns) if k != "runs"]
-            yield pa.record_batch(columns, [k for k in batch.schema.names if k != "runs"])
+            yield pa.record_batch([pa.array(texts, pa.string()) if k == "text" else batch.column(k) for k in names], names)
 
-    return with_repeats(docs).mapInArrow(cut, docs.schema)
+    return with_repeats(docs, marks).mapInArrow(cut, docs.schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

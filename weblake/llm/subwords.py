@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from weblake.llm.pieces import SPACE, Pieces, default_model, read_pieces, words_of
-from weblake.llm.texts import in_slices, strings
+from weblake.llm.texts import in_slices
 from weblake.plans.common import read_table
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -166,9 +166,12 @@ def _encoder_in_worker(shared: Broadcast) -> Encoder:
     return Encoder(shared.value)
 
 
-def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
+def encode_documents(docs: DataFrame, pieces: Pieces, decode: bool = False) -> DataFrame:
     """``doc_id``, the piece ids ``ids`` and their number ``n_tokens`` of every row.
 
+    With ``decode``, ids are turned back into text as well, and ``unchanged`` tells
+    whether that is the text they came from.
+
     A null text stays null and has 0 tokens, an empty one has no ids.  Repeated
     rows give repeated results; columns other than ``doc_id`` and ``text`` are
     left aside.
@@ -178,11 +181,15 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder_in_worker(shared)
         for batch in in_slices(batches, size=12 << 20):
-            ids, starts = encoder.encode(strings(batch.column("text")))
+            texts = pc.fill_null(batch.column("text"), "")
+            ids, starts = encoder.encode(texts.to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()), mask=pc.is_null(batch.column("text")))
-            yield pa.record_batch([batch.column("doc_id"), lists, pa.array(np.diff(starts), pa.int64())], ["doc_id", "ids", "n_tokens"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": lists, "n_tokens": pa.array(np.diff(starts), pa.int64())}
+            if decode:
+                columns["unchanged"] = pc.equal(encoder.decode(ids, starts), texts.cast(pa.large_string()).cast(pa.large_binary()))
+            yield pa.record_batch(list(columns.values()), list(columns))
 
-    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>, n_tokens long")
+    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>, n_tokens long" + (", unchanged boolean" if decode else ""))
 
 
 def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -205,5 +212,5 @@ def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as subword piece ids."""
-    return encode_documents(read_table(spark, data_dir, "documents"), read_pieces(default_model()))
+    """Every document as subword piece ids, and whether they give back its text."""
+    return encode_documents(read_table(spark, data_dir, "documents"), read_pieces(default_model()), decode=True)
