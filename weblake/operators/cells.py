@@ -62,6 +62,22 @@ def versions(cells: DataFrame, n: int) -> DataFrame:
     return ranked.select(*CELL, "rank", "version", "value")
 
 
+def periods(cells: DataFrame, family: str, qualifiers: list[str]) -> DataFrame:
+    """One row per row key and longest time in which none of its ``qualifiers`` changes:
+    ``row_key``, ``valid_from``, ``valid_to`` (NULL for the last) and a column for each.
+
+    A qualifier is NULL before its first version.  Versions of one time count together,
+    and one that repeats the value starts no new row.
+    """
+    tracked = cells.where((F.col("family") == family) & F.col("qualifier").isin(qualifiers))
+    changes = tracked.groupBy("row_key", "version").agg(*(F.max(F.when(F.col("qualifier") == q, F.col("value"))).alias(q) for q in qualifiers))
+    order = Window.partitionBy("row_key").orderBy("version")
+    values = F.struct(*(F.last(q, ignorenulls=True).over(order).alias(q) for q in qualifiers))
+    held = changes.select("row_key", "version", values.alias("now")).withColumn("before", F.lag("now").over(order))
+    kept = held.where(~F.col("now").eqNullSafe(F.col("before")))
+    return kept.select("row_key", F.timestamp_millis("version").alias("valid_from"), F.timestamp_millis(F.lead("version").over(order)).alias("valid_to"), "now.*")
+
+
 def get_rows(current: DataFrame, keys: DataFrame, key: str = "row_key") -> DataFrame:
     """Cells of the rows named in ``keys`` (each once however often named)."""
     wanted = keys.select(F.col(key).alias("row_key")).distinct()

@@ -370,6 +370,45 @@ def session_stats(
     )
 
 
+def open_per_hour(sessions: DataFrame) -> DataFrame:
+    """Per clock hour, the ``sessions`` open at any time in it, the most open at one
+    instant (``peak``) and the first such instant (``peak_at``).
+
+    A session is open from its start to its end, both included, and counts in every
+    hour it touches.  Starts and ends are counted per instant before they are sorted,
+    so that an hour has no more rows than instants.
+    """
+    hour = 3_600_000_000
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    hours = F.explode(F.sequence(F.floor(start / hour), F.floor(end / hour))).alias("hour")
+    parts = sessions.select(start.alias("start"), end.alias("end"), hours)
+    first, last = F.greatest("start", F.col("hour") * hour), F.least("end", F.col("hour") * hour + hour - 1)
+    turns = F.array(F.struct(first.alias("at"), F.lit(1).alias("opens"), F.lit(0).alias("closes")), F.struct(last.alias("at"), F.lit(0).alias("opens"), F.lit(1).alias("closes")))
+    instants = parts.select("hour", F.inline(turns)).groupBy("hour", "at").agg(F.sum("opens").alias("opens"), F.sum("closes").alias("closes"))
+    upto = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = instants.withColumn("open", F.sum(F.col("opens") - F.col("closes")).over(upto) + F.col("closes"))
+    best = F.max(F.struct("open", (-F.col("at")).alias("earlier")))
+    return held.groupBy("hour").agg(F.sum("opens").alias("sessions"), best.alias("b")).select(
+        F.timestamp_micros(F.col("hour") * hour).alias("hour_start"), "sessions", F.col("b.open").alias("peak"), F.timestamp_micros(-F.col("b.earlier")).alias("peak_at")
+    )
+
+
+def entry_pages(parsed: DataFrame, visitor: list[str] = ("client_ip", "user_agent")) -> DataFrame:
+    """Per path at which sessions begin: ``sessions``, those of one request (``bounces``),
+    their ``hits`` and the whole ``seconds`` they last.
+
+    Of requests at one time the one received first counts as the entry, then the one
+    with the smaller file name, line number and URL.  ``parsed`` is read twice; store
+    it first when it is costly to work out.
+    """
+    order = F.struct("ts", "received_at", "log_file", "line_no", F.col("url").isNull().alias("no_url"), "url")
+    sessions = sessionize(parsed, visitor).groupBy(*visitor, "session_no").agg(F.min(order).alias("entry"), F.max("ts").alias("last"), F.count("*").alias("hits"))
+    seconds = F.floor(_micros_between(F.col("entry.ts"), F.col("last")) / F.lit(1_000_000))
+    return sessions.groupBy(wl.url_path(F.col("entry.url")).alias("entry_path")).agg(
+        F.count("*").alias("sessions"), F.count_if(F.col("hits") == 1).alias("bounces"), F.sum("hits").alias("hits"), F.sum(seconds).alias("seconds")
+    )
+
+
 def _visitor_key(cols: list[str]) -> Column:
     parts = [F.when(F.col(c).isNull(), F.lit("\u0001")).otherwise(F.concat(F.lit("\u0002"), F.col(c))) for c in cols]
     return F.concat_ws("\u0000", *parts)

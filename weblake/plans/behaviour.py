@@ -32,6 +32,13 @@ c AS (SELECT row_key, version * 1000 AS t, value FROM profile_cells WHERE family
 SELECT trim(c.value, ' ') AS city, count(*) AS payments, count(DISTINCT user_id) AS buyers
 FROM p ASOF LEFT JOIN c ON p.row_key = c.row_key AND p.t >= c.t GROUP BY 1
 """
+SEARCH_ATTRIBUTION_SQL = """
+WITH a AS (SELECT DISTINCT ON (action_id) action_id, user_id, lower(trim(action, ' ' || chr(9))) AS kind, action_ts, nullif(lower(trim(search_term, ' ')), '') AS term FROM user_actions),
+p AS (SELECT action_id, user_id, action_ts FROM a WHERE kind = 'pay'),
+c AS (SELECT p.action_id, any_value(p.user_id) AS user_id, arg_max(s.term, (s.action_ts, s.action_id)) AS term
+  FROM p LEFT JOIN a s ON s.user_id = p.user_id AND s.kind = 'search' AND s.term IS NOT NULL AND s.action_ts < p.action_ts GROUP BY 1)
+SELECT term, count(*) AS payments, count(DISTINCT user_id) AS buyers FROM c GROUP BY 1
+"""
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +58,24 @@ def payments_by_past_city(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = read_table(spark, data_dir, "profile_cells").where("family = 'info' AND qualifier = 'city'")
     cities = cities.select("row_key", F.timestamp_millis("version").alias("since"), F.trim("value").alias("city"))
     placed = as_of(payments, cities, "row_key", "action_ts", "since", "city")
-    per_buyer = placed.groupBy("city", "user_id").agg(F.count("*").alias("payments"))
-    return per_buyer.groupBy("city").agg(F.sum("payments").alias("payments"), F.count("*").alias("buyers"))
+    return _payments_by(placed, "city")
+
+
+def search_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and buyers by what the buyer last searched for before paying."""
+    kind, term = action_kind(F.col("action")), F.lower(F.trim("search_term"))
+    actions = read_table(spark, data_dir, "user_actions").where(kind.isin("pay", "search")).dropDuplicates(["action_id"])
+    # A search counts from the instant after it on; of searches at one time, the last one counts.
+    since = F.timestamp_micros(F.unix_micros("action_ts") + 1)
+    searches = actions.where((kind == "search") & (term != "")).select("user_id", since.alias("since"), F.struct("action_id", term.alias("term")).alias("search"))
+    credited = as_of(actions.where(kind == "pay").select("user_id", "action_ts"), searches, "user_id", "action_ts", "since", "search")
+    return _payments_by(credited.select("user_id", F.col("search.term").alias("term")), "term")
+
+
+def _payments_by(payments: DataFrame, by: str) -> DataFrame:
+    """Payments and distinct buyers per value, combined per buyer first."""
+    per_buyer = payments.groupBy(by, "user_id").agg(F.count("*").alias("payments"))
+    return per_buyer.groupBy(by).agg(F.sum("payments").alias("payments"), F.count("*").alias("buyers"))
 
 
 def purchase_prediction(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:

@@ -11,6 +11,8 @@ from weblake.plans.common import read_table
 
 FAMILIES = ["info", "stats", "prefs"]
 KEY_DIGITS = 13
+#: Profile columns whose changes make a new period of a user's history.
+PROFILE_COLUMNS = ["name", "gender", "city", "birthday", "email"]
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,16 @@ CELLS_GET_SQL = f"""
 WITH s AS ({CELLS_SCAN_SQL})
 SELECT * FROM s WHERE row_key IN (SELECT lpad(CAST(user_id AS VARCHAR), 13, '0') FROM user_actions)
 """
+PROFILE_HISTORY_SQL = """
+WITH t AS (SELECT row_key, version, """ + ", ".join(f"max(value) FILTER (qualifier = '{q}') AS {q}" for q in PROFILE_COLUMNS) + """
+  FROM profile_cells WHERE family = 'info' AND qualifier IN ('""" + "', '".join(PROFILE_COLUMNS) + """') GROUP BY 1, 2),
+v AS (SELECT row_key, version, """ + ", ".join(f"last_value({q} IGNORE NULLS) OVER w AS {q}" for q in PROFILE_COLUMNS) + """
+  FROM t WINDOW w AS (PARTITION BY row_key ORDER BY version)),
+k AS (SELECT * FROM v QUALIFY lag(version) OVER (PARTITION BY row_key ORDER BY version) IS NULL
+  OR """ + " OR ".join(f"{q} IS DISTINCT FROM lag({q}) OVER (PARTITION BY row_key ORDER BY version)" for q in PROFILE_COLUMNS) + """)
+SELECT row_key, make_timestamptz(version * 1000) AS valid_from,
+  make_timestamptz(lead(version) OVER (PARTITION BY row_key ORDER BY version) * 1000) AS valid_to, """ + ", ".join(PROFILE_COLUMNS) + """ FROM k
+"""
 CELLS_RANGE_SCAN_SQL = f"""
 WITH s AS ({CELLS_SCAN_SQL})
 SELECT * FROM s WHERE row_key >= '0000001200000' AND row_key < '0000001400000'
@@ -119,3 +131,9 @@ def cells_put(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write.parquet(f"{out}/store")
     rejected.write.parquet(f"{out}/rejected")
     return spark.read.parquet(f"{out}/store")
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile store as a dimension table: one row per user and period in which
+    the profile stayed the same; writes the table and returns it."""
+    return storage.stored(C.periods(_cells(spark, data_dir), "info", PROFILE_COLUMNS), "profile-history")

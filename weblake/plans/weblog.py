@@ -203,6 +203,24 @@ SELECT client_ip, user_agent, CAST(session_no AS BIGINT) AS session_no,
 FROM n GROUP BY 1, 2, 3
 """
 
+CONCURRENT_VISITS_SQL = f"""
+WITH s AS ({SESSION_STATS_SQL}),
+h AS (SELECT session_start, session_end, unnest(range(date_trunc('hour', session_start), session_end + INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_start FROM s),
+c AS (SELECT hour_start, greatest(session_start, hour_start) AS a, session_end AS b FROM h),
+i AS (SELECT DISTINCT hour_start, a FROM c),
+o AS (SELECT i.hour_start, i.a, count(*) AS n FROM i JOIN c ON c.hour_start = i.hour_start AND c.a <= i.a AND c.b >= i.a GROUP BY 1, 2)
+SELECT hour_start, (SELECT count(*) FROM c WHERE c.hour_start = o.hour_start) AS sessions, max(n) AS peak, arg_min(a, (-n, a)) AS peak_at FROM o GROUP BY hour_start
+"""
+
+LANDING_PAGE_REPORT_SQL = PARSED_LOG_SQL + """
+, g AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new_s
+  FROM parsed WINDOW w AS (PARTITION BY client_ip, user_agent ORDER BY ts)),
+n AS (SELECT *, sum(new_s) OVER (PARTITION BY client_ip, user_agent ORDER BY ts) AS session_no FROM g),
+r AS (SELECT *, row_number() OVER (PARTITION BY client_ip, user_agent, session_no ORDER BY ts, received_at, log_file, line_no, encode(url) NULLS LAST) AS i FROM n),
+s AS (SELECT any_value(url) FILTER (i = 1) AS url, count(*) AS hits, CAST(floor(epoch(max(ts)) - epoch(min(ts))) AS BIGINT) AS seconds FROM r GROUP BY client_ip, user_agent, session_no)
+SELECT split_part(url, '?', 1) AS entry_path, count(*) AS sessions, count(*) FILTER (hits = 1) AS bounces, CAST(sum(hits) AS BIGINT) AS hits, CAST(sum(seconds) AS BIGINT) AS seconds FROM s GROUP BY 1
+"""
+
 PAGE_DWELL_TIME_SQL = PARSED_LOG_SQL + """
 , o AS (
   SELECT log_file, line_no, client_ip, user_agent, ts, url,
@@ -335,6 +353,17 @@ def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.session_stats(_parsed(spark, data_dir))
 
 
+def concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits were open at once at most in every hour, and when."""
+    return W.open_per_hour(W.session_stats(_parsed(spark, data_dir)))
+
+
+def landing_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits by the page they begin at: how many, how many end at once, and how long they last."""
+    p = _parsed(spark, data_dir).select("log_file", "line_no", "client_ip", "user_agent", "ts", "url", "received_at")
+    return W.entry_pages(storage.stored(p, "landing"))
+
+
 def page_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds until each visitor's next request; the parsed lines are stored
     first, since two steps read them."""
