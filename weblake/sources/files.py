@@ -130,6 +130,7 @@ def write_sequence_pairs(df: DataFrame, path: str, key: str, value: str) -> None
     pairs = pairs._reserialize(_long_serializer())
     if storage.path_exists(spark, path):
         raise FileExistsError(f"{path} exists; SequenceFile output needs a new folder")
+    # Naming the types lets a table without rows be written too.
     sc._jvm.PythonRDD.saveAsNewAPIHadoopFile(
         pairs._jrdd,
         True,
@@ -145,9 +146,7 @@ def write_sequence_pairs(df: DataFrame, path: str, key: str, value: str) -> None
 
 def read_sequence_pairs(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
     """Read a ``Text``/``LongWritable`` SequenceFile as ``key, value`` rows."""
-    rdd = spark.sparkContext.sequenceFile(
-        path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.LongWritable"
-    )
+    rdd = spark.sparkContext.sequenceFile(path)
     return spark.createDataFrame(rdd, f"{key} string, {value} bigint")
 
 

@@ -139,12 +139,8 @@ def create_text_table(spark: SparkSession, table: str, columns: str, sep: str =
     if len(sep.encode()) != 1 or sep in "\\\r\n":
         raise ValueError("the separator must be one ASCII character other than a backslash or line end")
     quoted = sep.replace("'", "\\'")
-    spark.sql(
-        f"""CREATE TABLE {table} ({columns})
-        ROW FORMAT SERDE 'org.apache.hadoop.hive.serde2.lazy.LazySimpleSerDe'
-        WITH SERDEPROPERTIES ('field.delim' = '{quoted}', 'escape.delim' = '\\\\', 'serialization.escape.crlf' = 'true')
-        STORED AS TEXTFILE"""
-    )
+    spark.sql(f"CREATE TABLE {table} ({columns}) ROW FORMAT DELIMITED FIELDS TERMINATED BY '{quoted}' ESCAPED BY '\\\\' STORED AS TEXTFILE")
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('serialization.escape.crlf' = 'true')")
 
 
 def bucket_of_file(file_name_col) -> F.Column:
