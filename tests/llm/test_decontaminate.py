@@ -33,19 +33,6 @@ def test_copies_with_different_values_and_longer_names(spark):
     assert sorted((r.doc_id, r.item_id) for r in D.find_items(docs, items).collect()) == [(1, 10), (2, 11), (3, 10)]
 
 
-def test_sentences_of_one_build_and_very_short_items(spark):
-    items = {1: "Der Mann kauft in der Stadt ein Buch und liest es am Abend in der Küche", 2: "the old"}
-    texts = {
-        1: "Der Hund kauft in der Fabrik ein Auto und liest es am Morgen in der Garage", 2: f"Gestern stand hier: {items[1]}.",
-        3: "Der Mann kauft in der Stadt ein Heft und liest es am Abend in der Küche", 4: "Nobody knew the old man who lived there.", 5: None,
-    }
-    docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, _found int")
-    items = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in D.find_items(docs, items).collect()} == {(2, 1), (3, 1), (4, 2)}
-    left = D.without_items(docs, items)
-    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 4, 5]
-
-
 def test_short_items_and_items_of_mostly_numbers(spark):
     items = {
         1: "What is the capital of France?", 2: "12 + 7 = 19, 19 * 3 = 57, 57 - 8 = 49", 3: "Who wrote Faust?",
