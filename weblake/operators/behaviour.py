@@ -4,6 +4,7 @@ and the chance that they will buy soon."""
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -106,3 +107,45 @@ def purchase_chances(actions: DataFrame, cutoff: Column, days: int = 7, periods:
     else:
         scored = now.withColumn("chance", F.lit(paying / n if n else 0.0))
     return scored.select("user_id", F.col("chance").alias("probability"), (F.col("paid") == 1).alias("paid"))
+
+
+def activity(actions: DataFrame) -> DataFrame:
+    """Per user: number of ``actions`` and ``payments``, the ``top_item`` (the smallest of
+    the items acted on most) and the time of the ``latest`` action.  Repeated events count once."""
+    once = actions.dropDuplicates(["action_id"]).select("user_id", "item_id", "action_ts", (action_kind(F.col("action")) == "pay").alias("paid"))
+    per_item = once.groupBy("user_id", "item_id").agg(F.count("*").alias("n"), F.count_if("paid").alias("paid"), F.max("action_ts").alias("latest"))
+    most = F.when(F.col("item_id").isNotNull(), F.struct(-F.col("n"), "item_id"))
+    return per_item.groupBy("user_id").agg(
+        F.sum("n").alias("actions"), F.sum("paid").alias("payments"), F.min_by("item_id", most).alias("top_item"), F.max("latest").alias("latest")
+    )
+
+
+#: Counts that tell user segments apart, and the actions they count.
+SEGMENT_COUNTS = {"clicks": "click", "searches": "search", "collects": "collect", "pays": "pay"}
+
+
+def segments(actions: DataFrame, k: int = 5, starts: int = 4) -> DataFrame:
+    """Users in ``k`` groups of similar behaviour: ``user_id``, ``segment`` from 1 on, and their counts.
+
+    Groups are those of k-means over the logarithms of the counts, the best of some
+    ``starts``.  Users with equal counts are one weighted point, which keeps training
+    small, and share a segment.  With ``k`` or fewer points each is a segment.
+    """
+    once = actions.dropDuplicates(["action_id"]).select("user_id", action_kind(F.col("action")).alias("kind"))
+    users = stored(once.groupBy("user_id").agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in SEGMENT_COUNTS.items())), "segment-users")
+    counts = list(SEGMENT_COUNTS)
+    points = users.groupBy(*counts).agg(F.count("*").alias("users"))
+    few = points.select(*counts).limit(k + 1).collect()
+    if len(few) <= k:
+        number = F.lit(0)
+        for i, point in enumerate(sorted(few), 1):
+            number = F.when(F.struct(*counts) == F.struct(*(F.lit(n).alias(name) for name, n in zip(counts, point))), i).otherwise(number)
+        return users.select("user_id", number.alias("segment"), *counts)
+    places = lambda rows: VectorAssembler(inputCols=[f"ln_{c}" for c in counts], outputCol="place").transform(
+        rows.select("*", *(F.log1p(c).alias(f"ln_{c}") for c in counts))
+    )
+    training = places(points).cache()
+    models = [KMeans(k=k, featuresCol="place", weightCol="users", predictionCol="nearest", maxIter=100, tol=1e-6, seed=seed).fit(training) for seed in range(starts)]
+    training.unpersist()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(places(users)).select("user_id", (F.col("nearest") + 1).alias("segment"), *counts)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblake.functions.text import split_literal, tokens_of
+from weblake.operators.ranking import top_k_per_group
+from weblake.storage import stored
 
 
 def tokenize(df: DataFrame, col: str, keep: list[str] = ()) -> DataFrame:
@@ -44,3 +46,19 @@ def word_count_by_delimiter(df: DataFrame, col: str, delimiter: str = " ") -> Da
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def keywords(df: DataFrame, document: str, col: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best set each document apart: ``document``, ``rank``, ``word``, ``count``, ``weight``.
+
+    Words are runs of letters, marks and numbers in lower case.  The weight of a word
+    is its count times the logarithm of how many documents there are to one with it.
+    """
+    words = F.regexp_extract_all(F.lower(col), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    counts = stored(df.select(document, F.explode(words).alias("word")).groupBy(document, "word").agg(F.count("*").alias("count")), "keyword-counts")
+    documents = counts.select(document).distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("documents"))
+    weight = F.round(F.col("count") * F.log(F.lit(documents) / F.col("documents")), 6)
+    weighed = counts.join(spread, "word").select(document, "word", "count", weight.alias("weight"))
+    best = top_k_per_group(weighed, [document], [F.col("weight").desc(), F.col("count").desc(), F.col("word")], k)
+    return best.select(document, "rank", "word", "count", "weight")

@@ -81,3 +81,8 @@ def _payments_by(payments: DataFrame, by: str) -> DataFrame:
 def purchase_prediction(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """The chance that each user pays in the week from ``cutoff`` on, and whether they did."""
     return B.purchase_chances(read_table(spark, data_dir, "user_actions"), F.lit(cutoff).cast("timestamp"))
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All users in five groups of similar behaviour, for campaigns and reports."""
+    return B.segments(read_table(spark, data_dir, "user_actions"))

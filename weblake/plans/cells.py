@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from weblake import storage
 from weblake.operators import cells as C
+from weblake.operators.behaviour import activity
+from weblake.operators.links import components
 from weblake.plans.common import read_table
 
 FAMILIES = ["info", "stats", "prefs"]
@@ -49,6 +51,24 @@ k AS (SELECT * FROM v QUALIFY lag(version) OVER (PARTITION BY row_key ORDER BY v
 SELECT row_key, make_timestamptz(version * 1000) AS valid_from,
   make_timestamptz(lead(version) OVER (PARTITION BY row_key ORDER BY version) * 1000) AS valid_to, """ + ", ".join(PROFILE_COLUMNS) + """ FROM k
 """
+PROFILE_REFRESH_SQL = """
+WITH a AS (SELECT DISTINCT ON (action_id) lpad(CAST(user_id AS VARCHAR), CAST(greatest(13, length(CAST(user_id AS VARCHAR))) AS INTEGER), '0') AS row_key,
+    item_id, lower(trim(action, ' ' || chr(9))) AS kind, epoch_ms(action_ts) AS version FROM user_actions),
+u AS (SELECT row_key, max(version) AS version, count(*) AS actions, count(*) FILTER (kind = 'pay') AS payments FROM a GROUP BY 1),
+i AS (SELECT DISTINCT ON (row_key) row_key, item_id FROM (SELECT row_key, item_id, count(*) AS n FROM a WHERE item_id IS NOT NULL GROUP BY 1, 2) ORDER BY row_key, n DESC, item_id),
+new AS (SELECT row_key, 'stats' AS family, 'actions' AS qualifier, version, CAST(actions AS VARCHAR) AS value FROM u
+  UNION ALL SELECT row_key, 'stats', 'payments', version, CAST(payments AS VARCHAR) FROM u
+  UNION ALL SELECT row_key, 'stats', 'top_item', version, CAST(item_id AS VARCHAR) FROM u JOIN i USING (row_key))
+SELECT row_key, family, qualifier, version, value FROM new
+UNION ALL SELECT row_key, family, qualifier, version, value FROM profile_cells ANTI JOIN new USING (row_key, family, qualifier, version)
+"""
+LINKED_PROFILES_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT row_key, lower(trim(value, ' ')) AS email FROM profile_cells
+  WHERE family = 'info' AND qualifier = 'email' AND trim(value, ' ') <> ''),
+n AS (SELECT DISTINCT x.row_key, y.row_key AS other FROM e x JOIN e y USING (email)),
+r AS (SELECT DISTINCT row_key, row_key AS other FROM profile_cells UNION SELECT r.row_key, n.other FROM r JOIN n ON n.row_key = r.other)
+SELECT row_key, min(other) AS person_key, count(*) AS profiles FROM r GROUP BY 1
+"""
 CELLS_RANGE_SCAN_SQL = f"""
 WITH s AS ({CELLS_SCAN_SQL})
 SELECT * FROM s WHERE row_key >= '0000001200000' AND row_key < '0000001400000'
@@ -137,3 +157,32 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile store as a dimension table: one row per user and period in which
     the profile stayed the same; writes the table and returns it."""
     return storage.stored(C.periods(_cells(spark, data_dir), "info", PROFILE_COLUMNS), "profile-history")
+
+
+def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes what each user did so far as cells of the family ``stats`` into the
+    profile store, and returns the whole updated store.
+
+    The cells carry the time of the user's latest action, so that a second run over
+    the same actions replaces them by themselves.
+    """
+    users = activity(read_table(spark, data_dir, "user_actions"))
+    summary = {q: F.col(q) for q in ("actions", "payments", "top_item")}
+    new = C.to_cells(users, padded_key(F.col("user_id")), F.unix_millis("latest"), {"stats": summary})
+    store, _ = C.put(_cells(spark, data_dir), new.withColumn("batch_no", F.lit(1)), ["stats"])
+    return storage.stored(store, "profile-refresh")
+
+
+def linked_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile with the smallest key among the profiles of the same person, and
+    how many these are.  Profiles that ever had the same email belong together."""
+    cells = _cells(spark, data_dir)
+    email = F.lower(F.trim("value"))
+    had = cells.where("family = 'info' AND qualifier = 'email'").select("row_key", email.alias("email")).where("email != ''").distinct()
+    # One link from each profile to the first one with its email ties them all together.
+    first = had.groupBy("email").agg(F.min("row_key").alias("b"), F.count("*").alias("n")).where("n > 1")
+    persons = components(had.join(first, "email").select(F.col("row_key").alias("a"), "b"))
+    found = cells.select("row_key").distinct().join(persons.withColumnRenamed("node", "row_key"), "row_key", "left")
+    keyed = storage.stored(found.select("row_key", F.coalesce("root", "row_key").alias("person_key")), "linked-profiles")
+    sizes = keyed.groupBy("person_key").agg(F.count("*").alias("profiles"))
+    return keyed.join(sizes, "person_key").select("row_key", "person_key", "profiles")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblake.functions.weblog import SITE_OFFSET_SECONDS, local_day
+from weblake.operators.links import ancestors
 from weblake.operators.ranking import top_k_per_group
 from weblake.plans.common import read_table
 from weblake.plans.weblog import PARSED_LOG_SQL, _DAY_SQL, _parsed
@@ -175,3 +176,25 @@ def retry_resends(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("seen").alias("resent_lines"),
         F.count(F.when(F.col("seen").isNull(), 1)).alias("new_lines"),
     )
+
+
+DEPARTMENT_ROLLUP_SQL = """
+WITH RECURSIVE b AS (SELECT dept_id, dept_id AS above FROM departments
+  UNION SELECT b.dept_id, p.dept_id FROM b JOIN departments d ON d.dept_id = b.above JOIN departments p ON p.dept_id = d.parent_id),
+m AS (SELECT dept_id, count(*) AS members, sum(salary) AS pay FROM members GROUP BY 1)
+SELECT d.dept_id, any_value(d.dept_name) AS dept_name, coalesce(sum(m.members) FILTER (b.dept_id = d.dept_id), 0) AS own_members,
+  coalesce(sum(m.members), 0) AS branch_members, CAST(sum(m.pay) AS DECIMAL(20, 2)) AS branch_pay
+FROM departments d JOIN b ON b.above = d.dept_id LEFT JOIN m ON m.dept_id = b.dept_id GROUP BY 1
+"""
+
+
+def department_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and monthly pay of every department together with all departments below it."""
+    departments = read_table(spark, data_dir, "departments")
+    own = read_table(spark, data_dir, "members").groupBy(F.col("dept_id").alias("node")).agg(F.count("*").alias("members"), F.sum("salary").alias("pay"))
+    branches = ancestors(departments, "dept_id", "parent_id").join(own, "node", "left").groupBy(F.col("above").alias("dept_id")).agg(
+        F.coalesce(F.sum(F.when(F.col("node") == F.col("above"), F.col("members"))), F.lit(0)).alias("own_members"),
+        F.coalesce(F.sum("members"), F.lit(0)).alias("branch_members"),
+        F.sum("pay").cast("decimal(20,2)").alias("branch_pay"),
+    )
+    return departments.select("dept_id", "dept_name").join(branches, "dept_id")

@@ -54,6 +54,14 @@ KV_TEXT_SINK_SQL = WORD_COUNT_SQL.replace(
 
 SEQUENCEFILE_ROUNDTRIP_SQL = WORD_COUNT_SQL
 
+FILE_KEYWORDS_SQL = r"""
+WITH w AS (SELECT file_name, unnest(regexp_extract_all(lower(content), '[\p{L}\p{M}\p{N}]+')) AS word FROM text_corpus),
+c AS (SELECT file_name, word, count(*) AS count FROM w GROUP BY 1, 2),
+v AS (SELECT *, round(count * ln((SELECT count(DISTINCT file_name) FROM c) / count(*) OVER (PARTITION BY word)), 6) AS weight FROM c)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY weight DESC, count DESC, word) AS INTEGER) AS rank, word, count, weight
+FROM v QUALIFY rank <= 10
+"""
+
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token of every text_corpus row, numbered from 1."""
@@ -125,3 +133,8 @@ def read_sorted_shards(spark: SparkSession, path: str) -> DataFrame:
     )
     w = Window.partitionBy("shard").orderBy("word")
     return rows.select("shard", F.row_number().over(w).cast("bigint").alias("position"), "word", "count")
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best set each text file apart from the others."""
+    return T.keywords(_corpus(spark, data_dir), "file_name", "content")
