@@ -1,4 +1,4 @@
-"""Connected components, and groups of rows compared with each other in bounded pieces."""
+"""Groups of rows compared with each other in bounded pieces."""
 
 from __future__ import annotations
 
@@ -9,32 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weblake.storage import work_root
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Smallest reachable node ``root`` of every ``node`` in ``edges`` of columns ``a`` and ``b``.
-
-    Alternates two steps until nothing changes: larger neighbours of a node move
-    to its smallest neighbour, then smaller ones do.  Every step is a grouped
-    minimum and a join, so that no component has to fit into one task.  Nodes
-    without an edge to another one are left out.
-    """
-    work_root(edges.sparkSession)
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while True:
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low"))
-        moved = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = moved.groupBy("a").agg(F.min("b").alias("low"))
-        rest = moved.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = rest.unionAll(lowest.select("a", F.col("low").alias("b"))).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
-
 
 def link_within(rows: DataFrame, key: str, weight: Column, most: int, find: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """Edges ``a``, ``b`` between rows of the same ``key``, found by ``find``.

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblake.llm.graph import components, link_within, number_lists
+from weblake.llm.graph import link_within, number_lists
 from weblake.llm.texts import in_slices
 from weblake.llm.words import mix, windows, word_hashes
+from weblake.operators.links import components
 from weblake.plans.common import read_table
 from weblake.storage import work_root
 
