@@ -148,3 +148,37 @@ def test_salted_joins_give_the_same_scores(spark, sf0001):
     salted = R.scores(R.item_similarity(r, rows_per_task=50), r, rows_per_task=500)
     assert plain.count() > 0
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_tiles_of_the_score_matrix_match_brute_force():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    # Item 0 is rated by nearly everyone; similarities of 0 still make a score.
+    ratings = {(u, i): int(rng.integers(1, 9)) for u in range(40) for i in range(300) if rng.random() < (0.9 if i == 0 else 0.03)}
+    similar = {(i, j): int(rng.integers(0, 4)) for i in range(300) for j in range(300) if i != j and rng.random() < (0.8 if 0 in (i, j) else 0.02)}
+    want = {}
+    for (u, i), rating in ratings.items():
+        for c in range(300):
+            if (c, i) in similar:
+                want[u, c] = want.get((u, c), 0) + similar[c, i] * rating
+    arrays = [np.array(x) for x in (*zip(*((u, i, v) for (u, i), v in ratings.items())), *zip(*((c, i, v) for (c, i), v in similar.items())))]
+
+    def got(unseen_only, best):
+        parts = R.tile_scores(*arrays, unseen_only, best, cells=1000)
+        return [row for part in parts for row in zip(*(x.tolist() for x in part))]
+
+    assert sorted(got(False, None)) == sorted((u, c, s) for (u, c), s in want.items())
+    unseen = [(u, c, s) for (u, c), s in want.items() if (u, c) not in ratings]
+    assert sorted(got(True, None)) == sorted(unseen)
+    first = [x for u in range(40) for x in sorted((x for x in unseen if x[0] == u), key=lambda x: (-x[2], x[1]))[:3]]
+    assert got(True, 3) == first
+
+
+def test_scores_are_not_shuffled(spark):
+    """Users and items grow alike, their scores with the product of both."""
+    r = spark.range(60).selectExpr("id AS user_id", "explode(array(0L, 1 + id)) AS item_id", "1L AS rating")
+    scored = R.scores(R.item_similarity(r), r)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")
+    assert scored.count() == 60 * 61
