@@ -118,3 +118,24 @@ def test_events_land_once_over_restarts(spark, tmp_path):
     os.remove(os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc"))
     jobs.ingest_actions(spark, str(tmp_path / "in/*"), table, str(tmp_path / "progress")).stop()
     assert jobs.landed_actions(spark, table).count() == 60
+
+
+def test_hive_tables_leave_no_database_in_the_working_folder(tmp_path):
+    """Two programs started in one folder would else lock each other out."""
+    import os
+    import subprocess
+    import sys
+
+    program = """
+from pyspark.sql import SparkSession
+from weblake.sources.tables import hive_session
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+hive = hive_session(spark)
+hive.sql("CREATE TABLE t (id bigint) STORED AS RCFILE LOCATION 'rows'")
+print(hive.table("t").count())
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])}
+    done = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.returncode == 0 and done.stdout.strip().endswith("0"), done.stderr[-2000:]
+    assert not (tmp_path / "metastore_db").exists()

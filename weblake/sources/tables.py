@@ -162,13 +162,14 @@ def hive_session(spark: SparkSession) -> SparkSession:
     if key in _HIVE_SESSIONS:
         return _HIVE_SESSIONS[key]
     jvm = spark.sparkContext._jvm
+    # On a running context these go to the metastore as they are, without "spark.hadoop.".
     builder = (
         jvm.org.apache.spark.sql.classic.SparkSession.builder()
         .sparkContext(spark.sparkContext._jsc.sc())
         .config("spark.sql.catalogImplementation", "hive")
-        .config("spark.hadoop.javax.jdo.option.ConnectionURL", f"jdbc:derby:memory:hive_{uuid.uuid4().hex[:8]};create=true")
-        .config("spark.hadoop.datanucleus.schema.autoCreateAll", "true")
-        .config("spark.hadoop.hive.metastore.schema.verification", "false")
+        .config("javax.jdo.option.ConnectionURL", f"jdbc:derby:memory:hive_{uuid.uuid4().hex[:8]};create=true")
+        .config("datanucleus.schema.autoCreateAll", "true")
+        .config("hive.metastore.schema.verification", "false")
         .config("spark.sql.warehouse.dir", storage.new_work_dir(spark, "hive-warehouse"))
     )
     jsession = builder.create()
