@@ -171,8 +171,9 @@ def test_tiles_of_the_score_matrix_match_brute_force():
     assert sorted(got(False, None)) == sorted((u, c, s) for (u, c), s in want.items())
     unseen = [(u, c, s) for (u, c), s in want.items() if (u, c) not in ratings]
     assert sorted(got(True, None)) == sorted(unseen)
-    first = [x for u in range(40) for x in sorted((x for x in unseen if x[0] == u), key=lambda x: (-x[2], x[1]))[:3]]
-    assert got(True, 3) == first
+    for best in (3, 290):  # users have fewer than 290 scores
+        first = [x for u in range(40) for x in sorted((x for x in unseen if x[0] == u), key=lambda x: (-x[2], x[1]))[:best]]
+        assert got(True, best) == first
 
 
 def test_scores_are_not_shuffled(spark):
