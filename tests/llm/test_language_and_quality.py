@@ -49,17 +49,51 @@ def test_perplexity_rejects_junk_that_passes_the_other_rules(spark, sf01):
     assert kept[0] < 0.25 and kept[1] > 0.97
 
 
+def learned_counts(docs):
+    """Counts of texts that all teach the models they are judged by."""
+    counts = char_model.gram_counts(docs.select(F.col("lang").alias("model"), "text", F.lit(1).alias("part")))
+    return counts.select("model", "gram", "key", "n", F.col("n").alias("learned"))
+
+
 def test_smoothed_probabilities_add_up_and_both_stores_agree(spark):
     docs = spark.createDataFrame([("en", "the cat sat on the mat, the end 42"), ("en", "then the man ran"), ("de", "äöü ß")], "lang string, text string")
-    counts = char_model.gram_counts(docs)
+    counts = learned_counts(docs).cache()
     assert counts.agg(F.sum("n")).first()[0] == 34 + 1 + 16 + 1 + 5 + 1
-    models = dict(list(char_model.kneser_ney(counts).toPandas().groupby("lang")))
-    for model in models.values():
-        costs = trusted_text.dense_costs(model)
-        assert np.allclose(np.exp(-costs).reshape(-1, char_model.SYMBOLS).sum(axis=1), 1, atol=1e-4)
-        assert np.allclose(quality_rules.SortedModel(model).costs(np.arange(len(costs))), costs, rtol=1e-3, atol=1e-4)
-    alone = char_model.perplexities(["the mat", "", "zzz"], trusted_text.dense_costs(models["en"]))
-    assert alone[0] < alone[2] and np.allclose(alone[0], char_model.perplexities(["the mat"], trusted_text.dense_costs(models["en"])))
+    learned = counts.toPandas()
+    seen, asked = {(r.model, bytes(r.gram)) for r in learned.itertuples()}, []
+    for model in ("en", "de"):
+        letters = {bytes(g)[-4:] for g in learned[learned.model == model].gram} | {"Ω".encode("utf-32-le")}  # one that was never seen
+        contexts = {bytes(g)[:-4] for g in learned[learned.model == model].gram}
+        asked += [(model, bytearray(c + x), 0, 1, 0) for c in contexts for x in letters if (model, c + x) not in seen]
+    model = char_model.kneser_ney(counts.unionAll(spark.createDataFrame(asked, counts.schema))).toPandas()
+    gram = model["gram"].map(bytes)
+    model["context"], model["letter"] = gram.str[:-4], gram.str[-4:].map(lambda x: x.decode("utf-32-le"))
+    others = char_model.SYMBOLS - model.groupby("model")["letter"].transform("nunique") + 1
+    share = model["p"] * np.where(model["letter"] == "Ω", others, 1)
+    assert np.allclose(share.groupby([model["model"], model["context"]]).sum(), 1, atol=1e-9)
+
+    texts = spark.createDataFrame([(1, "en", "the mat"), (2, "en", ""), (3, "en", "zzz"), (4, "en", "the mat"), (5, "xx", "the")], "doc_id long, lang string, text string")
+    served = learned_counts(docs.unionByName(texts.select("lang", "text"))).join(counts.select("model", "key", F.col("n").alias("known")), ["model", "key"], "left")
+    served = served.select("model", "gram", "key", "n", F.coalesce("known", F.lit(0)).alias("learned"))
+    held, joined, mixed = ({r.doc_id: r.perplexity for r in trusted_text.score_texts(texts, char_model.Models(served, common)).collect()} for common in (1000, 0, 12))
+    assert held[1] < held[3] and held[1] == held[4] and held[2] is None and held[5] is None
+    for other in (joined, mixed):
+        assert other[2] is None and other[5] is None and np.allclose([other[i] for i in (1, 3, 4)], [held[i] for i in (1, 3, 4)], rtol=1e-5)
+
+
+def russian_and_shuffled(n: int, junk: int) -> list[tuple[int, str, str]]:
+    """Made-up sentences of Russian words, then as many letters in any order."""
+    rng = np.random.default_rng(2)
+    vocabulary = ["река", "камень", "утро", "светлый", "дорога", "под", "домом", "тихо"]
+    texts = [" ".join(rng.choice(vocabulary, 80)) for _ in range(n + junk)]
+    texts[n:] = ["".join(rng.permutation(list(t))) for t in texts[n:]]
+    return [(i, "ru", t) for i, t in enumerate(texts)]
+
+
+def test_trusted_text_tells_letters_of_every_script_apart(spark):
+    docs = spark.createDataFrame(russian_and_shuffled(60, 5), "doc_id long, lang string, text string")
+    got = trusted_text.judge_by_trusted_text(docs, docs.where("doc_id < 40").select("doc_id")).collect()
+    assert {r.doc_id for r in got if not r.kept} == {60, 61, 62, 63, 64}
 
 
 def test_trusted_text_rejects_noise(spark):

@@ -1,25 +1,25 @@
 """Rules that reject junk text: too short, too repetitive, or oddly predictable or unpredictable.
 
-Perplexity comes from a character model of each language, counted over the whole
-corpus and kept as sorted arrays of hashed n-grams.  A language's documents must
-stay between a lower and an upper limit, set by the quartiles of all its documents;
-short texts, whose perplexity varies more, have more room.
+Perplexity comes from character models of each language, which learn from all
+its documents but those full of symbols; either half is judged by the model of
+the other.  A
+language's documents must stay between a lower and an upper limit, set by the
+quartiles of all its documents; short texts, whose perplexity varies more, have
+more room.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblake.llm.char_model import BITS, ORDER, SYMBOLS, gram_counts, grams, kneser_ney, perplexities
-from weblake.llm.texts import in_slices, strings, utf8
+from weblake.llm.char_model import Models, costs, gram_counts
+from weblake.llm.texts import fold_of, in_slices, strings, utf8
 from weblake.llm.words import WHITE, mix, windows, word_hashes
 from weblake.plans.common import read_table
 from weblake.storage import work_root
@@ -30,44 +30,13 @@ REACH = 1.5
 #: Room for short texts: so many more widths, divided by the root of the number of characters.
 SHORT_REACH = 20.0
 NO_LANGUAGE = ""
-_SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+SYMBOLS = "#*$%&|<>"
+#: Models learn from texts with at most this share of symbols.
+CLEAN = 0.02
+_SYMBOLS = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _WHITE_TEXT = " \t\n\v\f\r"
 
 
-class SortedModel:
-    """A language's ``kneser_ney`` rows, found by binary search over hashes."""
-
-    def __init__(self, rows: pd.DataFrame):
-        own, rest = rows[rows["own"].notna()], rows[rows["rest"].notna()]
-        keys = np.concatenate([self._key(own["order"], own["gram"], 0), self._key(rest["order"], rest["gram"], 1)])
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.values = np.concatenate([own["own"], rest["rest"]]).astype(np.float32)[order]
-
-    @staticmethod
-    def _key(order, gram, kind: int) -> np.ndarray:
-        return mix(np.asarray(gram, np.uint64) + (np.asarray(order, np.uint64) * np.uint64(2) + np.uint64(kind)) * np.uint64(1 << 32))
-
-    def _find(self, order: int, gram: np.ndarray, kind: int) -> np.ndarray:
-        key = self._key(order, gram, kind)
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.values[at], np.float32(kind))
-
-    def costs(self, gram: np.ndarray) -> np.ndarray:
-        """Negative log probabilities of n-grams."""
-        p = np.full(len(gram), 1 / SYMBOLS)
-        for order in range(1, ORDER + 1):
-            part = gram & (SYMBOLS**order - 1)
-            p = self._find(order, part, 0) + self._find(order - 1, part >> BITS, 1) * p
-        return -np.log(p)
-
-    def perplexities(self, texts: list[str]) -> np.ndarray:
-        present = np.flatnonzero(np.bincount(grams(texts)[0], minlength=SYMBOLS**ORDER))
-        costs = np.zeros(SYMBOLS**ORDER, np.float32)
-        costs[present] = self.costs(present)
-        return perplexities(texts, costs)
-
-
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """Counts that the rules rest on, for each text."""
     body, starts = utf8(texts)
@@ -90,12 +59,22 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-@lru_cache(maxsize=1)
-def _models_in_worker(shared: Broadcast) -> dict[str, SortedModel]:
-    return shared.value
+_STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-_STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+def _model_of(half: Column, lang: str) -> Column:
+    return F.concat(half.cast("string"), F.lit(" "), lang).alias("model")
+
+
+def of_other_half(counts: DataFrame) -> DataFrame:
+    """Two models for each one of ``counts``: texts of either half are judged by what the other half teaches.
+
+    Were a text to teach its own model, n-grams that only it has would look likely.
+    """
+    learned = [F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)) for part in (1, 2)]
+    halves = F.array(F.struct(F.lit(1).alias("half"), learned[1].alias("learned")), F.struct(F.lit(2).alias("half"), learned[0].alias("learned")))
+    both = counts.groupBy("model", "gram", "key").agg(F.sum("n").alias("n"), halves.alias("halves")).withColumn("to", F.explode("halves"))
+    return both.select(_model_of(F.col("to.half"), "model"), "gram", "key", "n", "to.learned")
 
 
 def judge_by_rules(docs: DataFrame, min_words: int = MIN_WORDS, reach: float = REACH) -> DataFrame:
@@ -104,37 +83,35 @@ def judge_by_rules(docs: DataFrame, min_words: int = MIN_WORDS, reach: float = R
     ``base_failed`` is true with under ``min_words`` words or with more than half
     of the words in three-word runs that the text repeats.  ``kept`` is false
     then, and else tells whether ``perplexity`` lies within the limits of the
-    document's language.  A null text counts as empty, documents without a
+    document's language; where no other document has that language, it is true.  A null text counts as empty, documents without a
     language form one of their own.  Repeated rows give repeated results; columns
     other than ``doc_id``, ``lang`` and ``text`` are left aside.
     """
     work_root(docs.sparkSession)
-    docs = docs.select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    models = kneser_ney(gram_counts(docs)).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast({lang: SortedModel(m) for lang, m in models.groupby("lang")})
+    half = F.coalesce(fold_of(F.col("doc_id"), 2), F.lit(0)) + 1
+    docs = docs.select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text", half.alias("half"))
+    symbols = F.length("text") - F.length(F.translate("text", SYMBOLS, ""))
+    part = F.when(symbols <= CLEAN * F.length("text"), F.col("half")).otherwise(0).alias("part")
+    models = Models(of_other_half(gram_counts(docs.select(F.col("lang").alias("model"), "text", part))))
+    common = models.common
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = _models_in_worker(shared)
         for batch in in_slices(batches, size=2 << 20):
-            langs = batch.column("lang").to_numpy(zero_copy_only=False)
-            texts = np.array(strings(batch.column("text")), object)
-            perplexity = np.full(len(texts), np.nan)
-            for lang in set(langs):
-                at = np.flatnonzero((langs == lang) & (texts != ""))
-                if len(at):
-                    perplexity[at] = models[lang].perplexities(texts[at].tolist())
             statistics = text_statistics(batch.column("text"))
-            columns = [batch.column("doc_id"), batch.column("lang"), *(pa.array(statistics[k], pa.int64()) for k in _STATISTICS), pa.array(perplexity, from_pandas=True)]
-            yield pa.record_batch(columns, ["doc_id", "lang", *_STATISTICS, "perplexity"])
-
-    schema = "doc_id long, lang string, " + ", ".join(f"{k} long" for k in _STATISTICS) + ", perplexity double"
-    judged = docs.mapInArrow(scored, schema).withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).checkpoint()
+            chars = pc.fill_null(pc.utf8_length(batch.column("text")), 0).cast(pa.int64())
+            columns = [*(batch.column(c) for c in ("row", "doc_id", "lang", "model")), *(pa.array(statistics[k], pa.int64()) for k in _STATISTICS), chars, *costs(batch, common)]
+            yield pa.record_batch(columns, ["row", "doc_id", "lang", "model", *_STATISTICS, "chars", "cost", "others"])
+
+    schema = "row long, doc_id long, lang string, model string, " + ", ".join(f"{k} long" for k in _STATISTICS) + ", chars long, cost double, others array<long>"
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", _model_of(F.col("half"), "lang"), "text")
+    judged = models.perplexities(rows.mapInArrow(scored, schema).checkpoint())
+    judged = judged.withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     quarter = F.percentile_approx(F.log("perplexity"), [0.25, 0.75], 10_000)
     limits = judged.where("NOT base_failed").groupBy("lang").agg(quarter.alias("q")).select("lang", F.col("q")[0].alias("low"), F.col("q")[1].alias("high"))
     width = (F.col("high") - F.col("low")) * (reach + SHORT_REACH / F.sqrt(F.greatest("word_chars", F.lit(1))))
     within = F.log("perplexity").between(F.col("low") - width, F.col("high") + width)
     return judged.join(limits, "lang", "left").select(
-        "doc_id", *_STATISTICS, "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"), "perplexity"
+        "doc_id", *_STATISTICS, "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept"), "perplexity"
     )
 
 

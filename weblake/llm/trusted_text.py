@@ -9,17 +9,14 @@ stays below a limit that its language's trusted documents set.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblake.llm.char_model import ORDER, SYMBOLS, gram_counts, kneser_ney, perplexities
-from weblake.llm.texts import in_slices, strings
+from weblake.llm.char_model import Models, costs, gram_counts
+from weblake.llm.texts import in_slices
 from weblake.plans.common import read_table
 from weblake.storage import work_root
 
@@ -30,42 +27,17 @@ SLACK = 1.25
 NO_LANGUAGE = ""
 
 
-def dense_costs(model: pd.DataFrame) -> np.ndarray:
-    """Negative log probability of every n-gram of one language, from its rows of ``kneser_ney``."""
-    p = np.full(1, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        own, rest = np.zeros(SYMBOLS**order), np.ones(SYMBOLS ** (order - 1))
-        rows = model[(model["order"] == order) & model["own"].notna()]
-        own[rows["gram"]] = rows["own"]
-        rows = model[(model["order"] == order - 1) & model["rest"].notna()]
-        rest[rows["gram"]] = rows["rest"]
-        p = own + np.repeat(rest, SYMBOLS) * np.tile(p, SYMBOLS)
-    return -np.log(p).astype(np.float32)
-
-
-@lru_cache(maxsize=1)
-def _costs_in_worker(shared: Broadcast) -> dict[str, np.ndarray]:
-    return shared.value
-
-
-def score_texts(docs: DataFrame, costs: dict[str, np.ndarray]) -> DataFrame:
+def score_texts(docs: DataFrame, models: Models) -> DataFrame:
     """``doc_id``, ``lang``, number of characters and ``perplexity``; null for empty texts and languages without a model."""
-    shared = docs.sparkSession.sparkContext.broadcast(costs)
+    common = models.common
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = _costs_in_worker(shared)
         for batch in in_slices(batches):
-            langs = batch.column("lang").to_numpy(zero_copy_only=False)
-            texts = np.array(strings(batch.column("text")), object)
-            out = np.full(len(texts), np.nan)
-            for lang in set(langs) & set(models):
-                at = np.flatnonzero((langs == lang) & (texts != ""))
-                if len(at):
-                    out[at] = perplexities(texts[at].tolist(), models[lang])
-            columns = [batch.column("doc_id"), batch.column("lang"), pa.array([len(t) for t in texts], pa.int64()), pa.array(out, pa.float64(), from_pandas=True)]
-            yield pa.record_batch(columns, ["doc_id", "lang", "chars", "perplexity"])
+            columns = [*(batch.column(c) for c in ("row", "doc_id", "model")), pc.fill_null(pc.utf8_length(batch.column("text")), 0).cast(pa.int64()), *costs(batch, common)]
+            yield pa.record_batch(columns, ["row", "doc_id", "model", "chars", "cost", "others"])
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(scored, "doc_id long, lang string, chars long, perplexity double")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("lang").alias("model"), "text")
+    return models.perplexities(rows.mapInArrow(scored, "row long, doc_id long, model string, chars long, cost double, others array<long>").checkpoint()).withColumnRenamed("model", "lang")
 
 
 def judge_by_trusted_text(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, slack: float = SLACK) -> DataFrame:
@@ -81,9 +53,10 @@ def judge_by_trusted_text(docs: DataFrame, trusted_ids: DataFrame, quantile: flo
     docs = docs.select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     trusted_ids = trusted_ids.select("doc_id").distinct()
     # Ids grow with the labels. Shuffled from the start, texts cost the same share of the input at every size.
-    trusted = docs.join(trusted_ids.hint("merge"), "doc_id", "left_semi")
-    models = kneser_ney(gram_counts(trusted)).toPandas()
-    scored = score_texts(docs, {lang: dense_costs(m) for lang, m in models.groupby("lang")}).checkpoint()
+    marked = docs.join(trusted_ids.withColumn("trusted", F.lit(True)).hint("merge"), "doc_id", "left")
+    counts = gram_counts(marked.select(F.col("lang").alias("model"), "text", F.col("trusted").isNotNull().cast("int").alias("part")))
+    learned = F.sum(F.col("n") * F.col("part")).alias("learned")
+    scored = score_texts(docs, Models(counts.groupBy("model", "gram", "key").agg(F.sum("n").alias("n"), learned)))
     limits = scored.join(trusted_ids, "doc_id", "left_semi").groupBy("lang").agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit"))
     allowance = F.exp(2 / F.sqrt("chars"))  # the perplexity of short texts varies more
     kept = F.coalesce(F.col("perplexity") <= F.col("limit") * allowance, F.col("chars") > 0)
