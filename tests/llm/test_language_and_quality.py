@@ -96,6 +96,13 @@ def test_trusted_text_tells_letters_of_every_script_apart(spark):
     assert {r.doc_id for r in got if not r.kept} == {60, 61, 62, 63, 64}
 
 
+def test_rules_tell_letters_of_every_script_apart(spark):
+    docs = spark.createDataFrame(russian_and_shuffled(100, 4), "doc_id long, lang string, text string")
+    got = quality_rules.judge_by_rules(docs, min_words=1, reach=4).where("doc_id >= 100").collect()
+    ordinary = quality_rules.judge_by_rules(docs, min_words=1, reach=4).where("doc_id < 100").agg(F.max("perplexity")).first()[0]
+    assert len(got) == 4 and all(r.perplexity > 2 * ordinary for r in got)
+
+
 def test_trusted_text_rejects_noise(spark):
     rng = np.random.default_rng(1)
     vocabulary = ["river", "stone", "walking", "under", "the", "bright", "morning", "light"]
