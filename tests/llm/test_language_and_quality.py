@@ -103,6 +103,18 @@ def test_rules_tell_letters_of_every_script_apart(spark):
     assert len(got) == 4 and all(r.perplexity > 2 * ordinary for r in got)
 
 
+def test_texts_are_marked_as_trusted_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(i % 900, f"text {i}") for i in range(1000)] + [(None, "no id")], "doc_id long, text string").repartition(3).checkpoint()
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 1200, 3), 0, None]], "doc_id long")
+    want = sorted((f"text {i}", int(i % 900 % 3 == 0)) for i in range(1000))
+    for slots in (trusted_text.SLOTS, 2000, 1):
+        known, unsure = trusted_text.told_apart(docs, ids, slots)
+        assert "hashpartitioning" not in known._jdf.queryExecution().executedPlan().toString()
+        rows = [[(r.text, r.part) for r in table.collect()] for table in (known, unsure)]
+        assert sorted(rows[0] + rows[1]) == [("no id", 0), *want]
+        assert len(rows[1]) == {trusted_text.SLOTS: 0, 1: 1001}.get(slots, len(rows[1])) and (slots != 2000 or all(rows))
+
+
 def test_trusted_text_rejects_noise(spark):
     rng = np.random.default_rng(1)
     vocabulary = ["river", "stone", "walking", "under", "the", "bright", "morning", "light"]

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblake.llm.char_model import Models, costs, gram_counts
@@ -25,6 +25,33 @@ QUANTILE = 0.99
 #: The limit is so many times the quantile.
 SLACK = 1.25
 NO_LANGUAGE = ""
+#: Slots that ids are hashed into; every task holds two bits for each, 16 MB in all.
+SLOTS = 1 << 26
+
+
+def told_apart(docs: DataFrame, trusted_ids: DataFrame, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``part``, 1 for those whose ids are among ``trusted_ids`` and 0 for others, as two tables.
+
+    Texts are much longer than ids, so ids are joined first and hashed into slots.
+    Where all documents of a slot are trusted, or none is, their texts stay where they
+    are read: the first table.  Only texts of slots with both kinds are joined by id.
+    """
+    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    kinds = docs.select("doc_id").join(ids, "doc_id", "left").groupBy(bucket.alias("bucket")).agg(
+        F.bitmap_construct_agg(F.when(F.col("trusted"), bit)).alias("good"), F.bitmap_construct_agg(F.when(F.col("trusted").isNull(), bit)).alias("other")
+    ).checkpoint()
+
+    def has(bitmap: str) -> Column:
+        byte = F.substring(bitmap, (bit / 8).cast("int") + 1, F.lit(1))
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (bit % 8).cast("int")) == 1
+
+    part = F.when(~has("other"), 1).when(~has("good"), 0)
+    placed = docs.withColumn("bucket", bucket).join(F.broadcast(kinds), "bucket").select(*docs.columns, part.alias("part"))
+    # Ids grow with the labels. Shuffled from the start, these texts cost the same at every size.
+    unsure = placed.where("part IS NULL").drop("part").join(ids.hint("merge"), "doc_id", "left")
+    return placed.where("part IS NOT NULL"), unsure.select(*docs.columns, F.col("trusted").isNotNull().cast("int").alias("part"))
 
 
 def score_texts(docs: DataFrame, models: Models) -> DataFrame:
@@ -52,9 +79,8 @@ def judge_by_trusted_text(docs: DataFrame, trusted_ids: DataFrame, quantile: flo
     work_root(spark)
     docs = docs.select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    # Ids grow with the labels. Shuffled from the start, texts cost the same share of the input at every size.
-    marked = docs.join(trusted_ids.withColumn("trusted", F.lit(True)).hint("merge"), "doc_id", "left")
-    counts = gram_counts(marked.select(F.col("lang").alias("model"), "text", F.col("trusted").isNotNull().cast("int").alias("part")))
+    known, unsure = (gram_counts(part.select(F.col("lang").alias("model"), "text", "part")) for part in told_apart(docs, trusted_ids))
+    counts = known.unionAll(unsure)
     learned = F.sum(F.col("n") * F.col("part")).alias("learned")
     scored = score_texts(docs, Models(counts.groupBy("model", "gram", "key").agg(F.sum("n").alias("n"), learned)))
     limits = scored.join(trusted_ids, "doc_id", "left_semi").groupBy("lang").agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit"))
