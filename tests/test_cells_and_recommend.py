@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
 import pytest
@@ -183,3 +184,15 @@ def test_scores_are_not_shuffled(spark):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange")
     assert scored.count() == 60 * 61
+
+
+def test_best_scores_are_handed_on_once_for_each_share_of_the_candidates(spark):
+    rng = random.Random(5)
+    rows = [(u, i, rng.randint(1, 9)) for u in range(40) for i in rng.sample(range(300), 12)]
+    r = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating bigint").localCheckpoint()
+    sim = R.item_similarity(r).localCheckpoint()
+    # 5,760 pairs in blocks of about 100: many more tiles than shares.
+    best = R.scores(sim, r, rows_per_task=100, unseen_only=True, best=2)
+    assert max(n for _, n in best.groupBy("user_id").count().collect()) <= 2 * R.SHARES
+    expected = R.recommend(R.scores(sim, r, unseen_only=True), 2).collect()
+    assert len(expected) == 80 and sorted(R.recommend(best, 2).collect()) == sorted(expected)
